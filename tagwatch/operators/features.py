@@ -81,15 +81,21 @@ def scaled_array() -> Column:
     return feature_array().alias("scaled")
 
 
-def approx_quantiles(df: DataFrame, keys: list[str], qs: list[float], accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(df: DataFrame, keys: list[str], qs: list[float], accuracy: int = 100000,
+                     rank_tolerance: float = 0.001) -> DataFrame:
     """Approximate percentiles per group and feature in one pass.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
-    the pass is partially aggregated; the rank error is at most n / accuracy.
+    the pass is partially aggregated; its rank error is at most
+    n / accuracy.  It returns the element at rank ceil(q * n), which can sit
+    almost one rank above q * n; asking for q - 0.9 * tolerance instead keeps
+    the answer's rank inside [(q - tolerance) n, (q + tolerance) n] for every
+    group of more than 1 / (1.9 * tolerance) rows, about 530 for 0.001.
     """
+    asked = F.array(*[F.lit(max(0.0, q - 0.9 * rank_tolerance)) for q in qs])
     q_arr = F.array(*[F.lit(q) for q in qs])
     wide = df.groupBy(*keys).agg(
-        *[F.percentile_approx(F.col(f).cast("double"), q_arr, accuracy).alias(f) for f in FEATURES]
+        *[F.percentile_approx(F.col(f).cast("double"), asked, accuracy).alias(f) for f in FEATURES]
     )
     stack = ", ".join(f"'{f}', {f}" for f in FEATURES)
     long = wide.select(*keys, F.expr(f"stack({len(FEATURES)}, {stack}) as (feature, values)"))
