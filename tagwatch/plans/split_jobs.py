@@ -94,7 +94,8 @@ def random_sampler_split(spark: SparkSession, tables_dir: str, seed: int = 1, k:
 
     Spark's sampler draws per partition, so membership depends on how the
     examples are partitioned; the examples are persisted first so that all
-    splits of one room see the same partitions.
+    splits of one room see the same partitions, and the result is
+    checkpointed before they are released.
     """
     ex = persist(common.examples(spark, tables_dir).select("reading_id", "room", "activity"))
     out = None
@@ -109,4 +110,7 @@ def random_sampler_split(spark: SparkSession, tables_dir: str, seed: int = 1, k:
             labelled = part if labelled is None else labelled.unionByName(part)
         both = sides.join(labelled, "reading_id", "inner")
         out = both if out is None else out.unionByName(both)
-    return out.select("reading_id", "room", "activity", "split", "fold")
+    try:
+        return out.select("reading_id", "room", "activity", "split", "fold").checkpoint(eager=True)
+    finally:
+        ex.unpersist()
