@@ -140,16 +140,37 @@ def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = N
     return spark.createDataFrame(cells, CONFUSION_SCHEMA)
 
 
-def persist(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a dataset over all cores and keep it for the many passes of the fits.
+# A model dataset is cut into partitions of at most this many rows.
+ROWS_PER_PARTITION = 250_000
+
+
+def fit_partitions(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
+    """Partitions for a dataset that ``concurrent_fits`` fits will read at once.
+
+    Large data gets one partition per ROWS_PER_PARTITION rows.  Small data
+    gets a share of the cores: each L-BFGS iteration or tree level is a job
+    whose cost per task is mostly fixed, and above a handful of partitions
+    Spark's tree aggregation adds a second stage to every iteration, so a few
+    partitions per fit, with several fits running side by side, keep the
+    cores busier than many tiny tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    by_size = -(-rows // ROWS_PER_PARTITION)
+    by_cores = max(2, cores // (2 * max(1, concurrent_fits)))
+    return max(1, by_size, by_cores)
+
+
+def persist(df: DataFrame, concurrent_fits: int = 1, partitions: int | None = None) -> DataFrame:
+    """Spread a dataset over the cores and keep it for the many passes of the fits.
 
     Every L-BFGS iteration and tree level is one pass, so a dataset that
-    adaptive execution coalesced into a few partitions would leave most
-    cores idle for hundreds of passes; one repartition up front is cheap by
-    comparison.  Memory-and-disk storage spills instead of failing, and a
-    lost block is recomputed from the plan.
+    adaptive execution coalesced into a single partition would leave cores
+    idle for hundreds of passes; one count and one repartition up front are
+    cheap by comparison.  Memory-and-disk storage spills instead of failing,
+    and a lost block is recomputed from the plan.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or fit_partitions(spark, df.count(), concurrent_fits)
     return df.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
 
 

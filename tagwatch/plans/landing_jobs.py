@@ -49,7 +49,8 @@ def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_by_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines of accepted files (names ending in M or F), all nine values as doubles c0..c8."""
-    valid = L.parsed_lines(_lines(spark, tables_dir), accepted_only=True).where(F.col("reason").isNull())
+    valid = L.valid_rows(L.parsed_lines(_lines(spark, tables_dir), accepted_only=True),
+                         ["file_name", "line_no", *MEASUREMENT])
     return valid.select(
         "file_name", "line_no", *[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(MEASUREMENT)]
     )

@@ -64,8 +64,8 @@ def make_run(name: str, rows: DataFrame, key: list[str], method: str, scaling: s
     check_method(method)
     E.check_scaling(scaling)
     if method == "-ho":
-        return E.Run(name, E.persist(holdout_data(rows, key)), E.holdout_rounds(), scaling)
-    return E.Run(name, E.persist(fold_data(rows, key)), E.fold_rounds(), scaling)
+        return E.Run(name, E.persist(holdout_data(rows, key), concurrent_fits=3), E.holdout_rounds(), scaling)
+    return E.Run(name, E.persist(fold_data(rows, key), concurrent_fits=8), E.fold_rounds(), scaling)
 
 
 def _release(runs: list[E.Run]) -> None:
@@ -150,7 +150,7 @@ def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dat
     room = DATASETS[dataset][0]
     rows = examples.where(F.col("room") == room).select("trial_id", *DATASET_COLUMNS[:1], "room", *FEATURES, "activity")
     data = with_fold(rows, ["trial_id"]).withColumn("_part", F.col("fold"))
-    run = E.Run(dataset, E.persist(data), E.fold_rounds(), scaling)
+    run = E.Run(dataset, E.persist(data, concurrent_fits=8), E.fold_rounds(), scaling)
     conf = evaluate(spark, [run])
     return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
 
@@ -167,7 +167,7 @@ def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple
         check_dataset(d)
         check_method(m)
     E.check_scaling(scaling)
-    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"))
+    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"), concurrent_fits=8)
     try:
         runs = [
             make_run(f"{d} {m}", dataset_rows(base, d), split_key(d), m, scaling) for d, m in combos
