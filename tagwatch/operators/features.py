@@ -66,14 +66,20 @@ def scaled_columns(prefix: str = "") -> list[Column]:
     ]
 
 
-def apply_ranges(df: DataFrame, range_table: DataFrame, on: list[str]) -> DataFrame:
+def apply_ranges(df: DataFrame, range_table: DataFrame, on: list[str], require: bool = False) -> DataFrame:
     """Replace each feature by its scaled value using the range row of its group.
 
     The range table's size is bounded by its group keys, so it is broadcast.
+    With ``require``, a row whose group has no range row fails the job with
+    an error raised inside the same pass, instead of being dropped.
     """
-    rng = range_table.select(*on, *[F.col(f"{p}{f}") for f in FEATURES for p in ("min_", "max_")])
-    joined = df.join(F.broadcast(rng), on, "inner")
+    rng = range_table.select(*on, F.lit(True).alias("_fitted"),
+                             *[F.col(f"{p}{f}") for f in FEATURES for p in ("min_", "max_")])
+    joined = df.join(F.broadcast(rng), on, "left" if require else "inner")
     keep = [c for c in df.columns if c not in FEATURES]
+    if require:
+        missing = F.concat(F.lit("no rows to fit scaling ranges for "), F.to_json(F.struct(*[F.col(k) for k in on])))
+        joined = joined.withColumn("_fitted", F.when(F.col("_fitted").isNull(), F.raise_error(missing)))
     return joined.select(*keep, *scaled_columns())
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.operators import features as FT
 from tagwatch.operators.splits import with_fold, with_holdout
 from tagwatch.plans import common
 from tagwatch.sources import readings as R
-from tagwatch.schema import FEATURES, MEASUREMENT
+from tagwatch.schema import FEATURES, MEASUREMENT, ROOMS
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,21 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """reading_id, room, the eight features as an array, activity.
 
     Readings left out (missing or NaN feature or label) are counted per room
-    and reason, and the counts are logged as a side output.
+    and reason in the same pass, as observed metrics: the returned frame's
+    ``exclusions`` attribute is a ``pyspark.sql.Observation`` whose ``get``
+    gives the counts once the frame has been computed.
     """
     rr = common.room_readings(spark, tables_dir)
-    for row in R.exclusion_counts(rr).collect():
-        log.info("room %s: %s readings left out: %s", row["room"], row["readings"], row["reason"])
-    return FT.assemble(R.examples(rr))
+    exclusions = Observation("excluded_readings")
+    reason = R.exclusion_reason()
+    metrics = [
+        F.count_if((F.col("room") == room) & (reason == why)).alias(f"room{room}_{why}")
+        for room in ROOMS
+        for why in R.EXCLUSION_REASONS
+    ]
+    out = FT.assemble(R.examples(rr.observe(exclusions, *metrics)))
+    out.exclusions = exclusions
+    return out
 
 
 def filter_by_label(spark: SparkSession, tables_dir: str, classes: tuple[int, ...] = (4,)) -> DataFrame:
@@ -43,20 +52,12 @@ def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.ranges_long(common.examples(spark, tables_dir), ["room"])
 
 
-def _check_rooms(rng: DataFrame, ex: DataFrame, keys: list[str]) -> None:
-    have = {tuple(r) for r in rng.select(*keys).collect()}
-    need = {tuple(r) for r in ex.select(*keys).distinct().collect()}
-    missing = need - have
-    if missing:
-        raise ValueError(f"no rows to fit scaling ranges for {sorted(missing)}")
-
-
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale each room's examples by the ranges of its holdout training rows."""
     ex = with_holdout(common.examples(spark, tables_dir), ["reading_id"])
     rng = FT.ranges(ex.where(F.col("split") == "train"), ["room"])
-    _check_rooms(rng, ex.where(F.col("split") == "test"), ["room"])
-    scaled = FT.apply_ranges(ex.select("reading_id", "room", "split", *FEATURES, "activity"), rng, ["room"])
+    scaled = FT.apply_ranges(ex.select("reading_id", "room", "split", *FEATURES, "activity"), rng, ["room"],
+                             require=True)
     return scaled.select("reading_id", "room", "split", FT.scaled_array(), "activity")
 
 

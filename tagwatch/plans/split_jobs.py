@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwatch.functions.keyhash import unit_hash
 from tagwatch.operators import splits
 from tagwatch.plans import common
 from tagwatch.plans.evaluation import persist
@@ -57,26 +58,31 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test examples with an identical (features, activity) twin in training,
     for a split by reading and a split by trial.
 
-    Training tuples are made distinct before the semi-join, so a repeated
-    measurement never multiplies rows.
+    Both split kinds flow through one plan: each example appears once per
+    kind with its side, training tuples are made distinct per kind and room
+    (so a repeated measurement never multiplies rows) and the test rows are
+    semi-joined to them.
     """
     ex = common.examples(spark, tables_dir)
     tuple_cols = ["room", *FEATURES, "activity"]
-    out = None
-    for kind, key in (("reading", "reading_id"), ("trial", "trial_id")):
-        s = splits.with_holdout(ex, [key])
-        train = s.where(F.col("split") == "train").select(*tuple_cols).distinct()
-        test = s.where(F.col("split") == "test")
-        leaked = test.join(train, tuple_cols, "left_semi").groupBy("room").agg(F.count(F.lit(1)).alias("leaked"))
-        tests = test.groupBy("room").agg(F.count(F.lit(1)).alias("test_examples"))
-        rooms = ex.select("room").distinct()
-        part = rooms.join(tests, "room", "left").join(leaked, "room", "left").select(
-            "room",
-            F.lit(kind).alias("split_by"),
-            F.coalesce("test_examples", F.lit(0)).cast("bigint").alias("test_examples"),
-            F.coalesce("leaked", F.lit(0)).cast("bigint").alias("leaked_examples"),
-        )
-        out = part if out is None else out.unionByName(part)
+    kinds = F.array(
+        F.struct(F.lit("reading").alias("split_by"), (unit_hash(1, "reading_id") < 0.8).alias("is_train")),
+        F.struct(F.lit("trial").alias("split_by"), (unit_hash(1, "trial_id") < 0.8).alias("is_train")),
+    )
+    both = ex.select(*tuple_cols, F.inline(kinds))
+    train = both.where(F.col("is_train")).select("split_by", *tuple_cols).distinct()
+    test = both.where(~F.col("is_train"))
+    flagged = test.join(train.withColumn("_twin", F.lit(True)), ["split_by", *tuple_cols], "left")
+    counts = flagged.groupBy("room", "split_by").agg(
+        F.count(F.lit(1)).alias("test_examples"), F.count("_twin").alias("leaked_examples")
+    )
+    grid = ex.select("room").distinct().withColumn("split_by", F.explode(F.array(F.lit("reading"), F.lit("trial"))))
+    out = grid.join(counts, ["room", "split_by"], "left").select(
+        "room",
+        "split_by",
+        F.coalesce("test_examples", F.lit(0)).cast("bigint").alias("test_examples"),
+        F.coalesce("leaked_examples", F.lit(0)).cast("bigint").alias("leaked_examples"),
+    )
     return out.withColumn(
         "leaked_share",
         F.when(F.col("test_examples") > 0, F.col("leaked_examples") / F.col("test_examples")),

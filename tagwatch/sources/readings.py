@@ -82,6 +82,10 @@ def examples(room_readings_df: DataFrame) -> DataFrame:
     return room_readings_df.where(F.col("room").isin(1, 2) & example_condition())
 
 
+# Why a room reading is not an example, in the order the reasons are checked.
+EXCLUSION_REASONS = ["missing_label", "bad_label", "missing_feature", "nan_feature"]
+
+
 def exclusion_reason() -> Column:
     """Why a room reading is not an example (null for examples).
 
