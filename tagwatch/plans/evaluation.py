@@ -140,14 +140,16 @@ def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = N
     return spark.createDataFrame(cells, CONFUSION_SCHEMA)
 
 
-# A model dataset is cut into partitions of at most this many rows.
-ROWS_PER_PARTITION = 250_000
+# A model dataset is cut into partitions of about this many rows: one
+# gradient pass of the network costs some 7,000 multiply-adds per row.
+ROWS_PER_PARTITION = 25_000
 
 
 def fit_partitions(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
     """Partitions for a dataset that ``concurrent_fits`` fits will read at once.
 
-    Large data gets one partition per ROWS_PER_PARTITION rows.  Small data
+    Large data gets one partition per ROWS_PER_PARTITION rows, rounded up
+    to whole waves of tasks over the cores.  Small data
     gets a share of the cores: each L-BFGS iteration or tree level is a job
     whose cost per task is mostly fixed, and above a handful of partitions
     Spark's tree aggregation adds a second stage to every iteration, so a few
@@ -157,7 +159,9 @@ def fit_partitions(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     by_size = -(-rows // ROWS_PER_PARTITION)
     by_cores = max(2, cores // (2 * max(1, concurrent_fits)))
-    return max(1, by_size, by_cores)
+    n = max(1, by_size, by_cores)
+    # Past one wave of tasks, use whole waves so no pass ends with idle cores.
+    return n if n <= cores else -(-n // cores) * cores
 
 
 def persist(df: DataFrame, concurrent_fits: int = 1, partitions: int | None = None) -> DataFrame:

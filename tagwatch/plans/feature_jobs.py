@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from tagwatch.plans import common
 from tagwatch.sources import readings as R
 from tagwatch.schema import FEATURES, MEASUREMENT, ROOMS
 
-log = logging.getLogger(__name__)
-
 # Percentiles reported by the quantile profile.
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -62,11 +58,30 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minmax_scale_per_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scale the training and test rows of each room each by their own ranges."""
+    """Scale the training and test rows of each room each by their own ranges.
+
+    A room whose training or test side is empty fails the job, checked in the
+    same pass from the range table (one row per room and side).
+    """
     ex = with_holdout(common.examples(spark, tables_dir), ["reading_id"])
     rng = FT.ranges(ex, ["room", "split"])
+    sides = rng.groupBy("room").agg(F.count(F.lit(1)).alias("_sides"))
     scaled = FT.apply_ranges(ex.select("reading_id", "room", "split", *FEATURES, "activity"), rng, ["room", "split"])
-    return scaled.select("reading_id", "room", "split", FT.scaled_array(), "activity")
+    checked = scaled.join(F.broadcast(sides), "room", "inner").withColumn(
+        "_sides",
+        F.when(F.col("_sides") < 2, F.raise_error(F.concat(F.lit("empty split in room "), F.col("room").cast("string")))),
+    )
+    return checked.select("reading_id", "room", "split", FT.scaled_array(), "activity")
+
+
+def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model input: scaled features renamed to ``features`` next to the label.
+
+    The examples are scaled as in ``minmax_scale`` (training ranges of each
+    room) and only the feature array and the label are kept, with the key.
+    """
+    scaled = minmax_scale(spark, tables_dir)
+    return scaled.select("reading_id", "room", "split", F.col("scaled").alias("features"), "activity")
 
 
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

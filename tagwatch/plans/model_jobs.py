@@ -37,6 +37,16 @@ def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout_predictions(spark, tables_dir, models.decision_tree())
 
 
+def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model's predictions for the room 1 test rows: model, reading_id,
+    activity, probability, prediction.
+
+    The three models are fitted side by side on one persisted dataset and
+    the predictions are checkpointed before the dataset is released.
+    """
+    return training.holdout_models(spark, common.examples(spark, tables_dir), models.estimators(), room=1)
+
+
 def tree_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity-decrease share of each feature in the room 1 decision tree."""
     model, _, data = training.holdout_predictions(

@@ -64,7 +64,8 @@ def make_run(name: str, rows: DataFrame, key: list[str], method: str, scaling: s
     check_method(method)
     E.check_scaling(scaling)
     if method == "-ho":
-        return E.Run(name, E.persist(holdout_data(rows, key), concurrent_fits=3), E.holdout_rounds(), scaling)
+        # The network outlasts the other two fits, so the holdout data is sized for one fit.
+        return E.Run(name, E.persist(holdout_data(rows, key), concurrent_fits=1), E.holdout_rounds(), scaling)
     return E.Run(name, E.persist(fold_data(rows, key), concurrent_fits=8), E.fold_rounds(), scaling)
 
 
@@ -200,6 +201,31 @@ def holdout_predictions(spark: SparkSession, examples: DataFrame, estimator, roo
     return model, models.predictions(model, test, ["reading_id", "activity"]), data
 
 
+def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, room: int = 1) -> DataFrame:
+    """Fit each estimator on a room's training rows (training-range scaling)
+    and predict its test rows: model, reading_id, activity, probability, prediction."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
+    data = E.persist(holdout_data(rows, ["reading_id"]), concurrent_fits=1)
+    try:
+        rng = E.combined_range(E.part_statistics(data), [0])
+        if rng is None:
+            raise ValueError(f"room {room} has no training rows")
+        keep = ["reading_id", "activity"]
+        train = models.model_input(E.scale_with(data.where(F.col("_part") == 0), rng, keep), keep)
+        test = models.model_input(E.scale_with(data.where(F.col("_part") == 1), rng, keep), keep)
+        with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+            fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
+        out = None
+        for name, model in fitted.items():
+            part = models.predictions(model, test, keep).select(F.lit(name).alias("model"), "*")
+            out = part if out is None else out.unionByName(part)
+        return out.checkpoint(eager=True)
+    finally:
+        data.unpersist()
+
+
 def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train") -> DataFrame:
     """Per room 1 and 2: room, model, test_examples, accuracy, f1 on the holdout split."""
     runs = [
