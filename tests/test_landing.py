@@ -10,9 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tagwatch.functions.lines import with_parsed_line
-from tagwatch.schema import READING_LINES_SCHEMA
+from tagwatch.schema import MEASUREMENT, READING_LINES_SCHEMA
 from tagwatch.sources import landing as L
-from tagwatch.sources.files import read_landed_lines
+from tagwatch.sources.files import read_landed_lines, read_trial_csv
 
 GOOD = "0,0.50401,1.08886,-0.45556,1,-52,5.0654,920.75,4"
 
@@ -99,3 +99,27 @@ def test_line_numbers_survive_split_files(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_plain_csv_scan_of_trial_files(spark, small_dir):
+    ingested = L.ingested_readings(spark.read.parquet(os.path.join(small_dir, "reading_lines.parquet")))
+    rows = sorted(ingested.select("file_name", "line_no", *MEASUREMENT).collect())
+    folder = tempfile.mkdtemp(prefix="csv-")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_name"], []).append(",".join(repr(r[c]) if isinstance(r[c], float) else str(r[c])
+                                                                for c in MEASUREMENT))
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    # A made-up non-trial file that the name filter must skip.
+    with open(os.path.join(folder, "notes_1.txt"), "w") as fh:
+        fh.write("0,1,1,1,1,1,1,1,1\n")
+    back = read_trial_csv(spark, folder, name_glob="*[MF]")
+    assert dict(back.dtypes)["time_s"] == "double" and dict(back.dtypes)["antenna_id"] == "int"
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted((r["file_name"], *[r[c] for c in MEASUREMENT]) for r in rows)
+    assert got == want
+    doubles = read_trial_csv(spark, folder, all_double=True)
+    assert all(t == "double" for c, t in doubles.dtypes if c != "file_name")
+    assert doubles.where("file_name = 'notes_1.txt'").count() == 1
