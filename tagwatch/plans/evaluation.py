@@ -1,7 +1,9 @@
 """Training and scoring classifiers over holdout splits and folds.
 
-A *run* is a dataset with a ``_part`` column (holdout side or fold) and a
-list of rounds; each round trains on some parts and tests on another.  The
+A *run* is a dataset with a part column (holdout side or fold) and a list
+of rounds; each round trains on some parts and tests on another.  Runs over
+the same rows (holdout and cross-validation of one dataset) share one
+persisted frame that carries both columns.  The
 engine
 
 1. aggregates per-part feature minima, maxima and counts in one pass over
@@ -45,12 +47,13 @@ class Round:
 
 @dataclass
 class Run:
-    """One evaluation: rows with FEATURES, activity and ``_part``; rounds over the parts."""
+    """One evaluation: rows with FEATURES, activity and a part column; rounds over the parts."""
 
     name: str
     data: DataFrame
     rounds: list[Round]
     scaling: str = "per_split"
+    part_col: str = "_part"
     stats: dict = field(default_factory=dict)
 
 
@@ -68,10 +71,10 @@ def fold_rounds(k: int = 10) -> list[Round]:
     return [Round(t, [p for p in range(k) if p != t], [t]) for t in range(k)]
 
 
-def part_statistics(data: DataFrame) -> dict:
+def part_statistics(data: DataFrame, part_col: str = "_part") -> dict:
     """Per part: row count and feature minima and maxima (one small aggregation)."""
-    rows = data.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), *range_aggregates()).collect()
-    return {r["_part"]: r.asDict() for r in rows}
+    rows = data.groupBy(F.col(part_col).alias("_p")).agg(F.count(F.lit(1)).alias("n"), *range_aggregates()).collect()
+    return {r["_p"]: r.asDict() for r in rows}
 
 
 def combined_range(stats: dict, parts: list[int]) -> dict | None:
@@ -99,8 +102,8 @@ def _round_sides(run: Run, rnd: Round):
         return None
     if train_rng is None:
         raise ValueError(f"{run.name}: round {rnd.round} has test rows but no training rows")
-    train = run.data.where(F.col("_part").isin(*rnd.train_parts))
-    test = run.data.where(F.col("_part").isin(*rnd.test_parts))
+    train = run.data.where(F.col(run.part_col).isin(*rnd.train_parts))
+    test = run.data.where(F.col(run.part_col).isin(*rnd.test_parts))
     test_scale = test_rng if run.scaling == "per_split" else train_rng
     return (
         models.model_input(scale_with(train, train_rng, ["activity"]), []),
@@ -126,7 +129,7 @@ def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = N
     tasks = []
     for run in runs:
         check_scaling(run.scaling)
-        run.stats = part_statistics(run.data)
+        run.stats = part_statistics(run.data, run.part_col)
         for rnd in run.rounds:
             sides = _round_sides(run, rnd)
             if sides is None:
@@ -170,12 +173,15 @@ def persist(df: DataFrame, concurrent_fits: int = 1, partitions: int | None = No
     Every L-BFGS iteration and tree level is one pass, so a dataset that
     adaptive execution coalesced into a single partition would leave cores
     idle for hundreds of passes; one count and one repartition up front are
-    cheap by comparison.  Memory-and-disk storage spills instead of failing,
-    and a lost block is recomputed from the plan.
+    cheap by comparison.  The frame is materialized before it is returned,
+    so its input can be released right away.  Memory-and-disk storage spills
+    instead of failing, and a lost block is recomputed from the plan.
     """
     spark = df.sparkSession
     n = partitions or fit_partitions(spark, df.count(), concurrent_fits)
-    return df.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def run_scores(confusion: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +62,11 @@ def predict_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label unlabelled readings with a tree trained on each room's examples.
 
     Features are scaled by each room's ranges over its examples.  The
-    predicted labels are stored as a table.
+    predicted labels are stored as a table.  The room readings feed the
+    ranges, both rooms' training sets and the unlabelled targets, so they
+    are persisted once and released after the table is written.
     """
-    rr = common.room_readings(spark, tables_dir)
+    rr = common.room_readings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ex = R.examples(rr)
     rng = ranges(ex, ["room"])
     unlabelled = rr.where(F.col("activity").isNull() & _features_ok()).select("reading_id", "room", *FEATURES)
@@ -80,7 +83,10 @@ def predict_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     if out is None:
         out = spark.createDataFrame([], "reading_id bigint, room int, prediction int")
-    return common.stored(out, "predicted_activity")
+    try:
+        return common.stored(out, "predicted_activity")
+    finally:
+        rr.unpersist()
 
 
 def _features_ok():

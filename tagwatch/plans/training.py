@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.operators import metrics, models
 from tagwatch.operators.balance import rebalance
-from tagwatch.operators.splits import with_fold, with_holdout
+from tagwatch.functions.keyhash import unit_hash
 from tagwatch.plans import evaluation as E
 from tagwatch.schema import DATASETS, FEATURES, METHODS
 
@@ -50,23 +50,31 @@ def split_key(dataset: str) -> list[str]:
     return ["reading_id", "copy"] if DATASETS[dataset][1] else ["reading_id"]
 
 
-def holdout_data(rows: DataFrame, key: list[str]) -> DataFrame:
-    split = with_holdout(rows, key)
-    return split.withColumn("_part", F.when(F.col("split") == "train", 0).otherwise(1)).drop("u", "split")
+HOLDOUT, FOLD = "_ho", "_fold"
 
 
-def fold_data(rows: DataFrame, key: list[str], k: int = 10) -> DataFrame:
-    return with_fold(rows, key, k=k).withColumn("_part", F.col("fold"))
+def with_parts(rows: DataFrame, key: list[str], k: int = 10) -> DataFrame:
+    """Add both part columns from one hash: ``_ho`` (0 train, 1 test) and ``_fold``."""
+    u = unit_hash(1, *key)
+    return rows.withColumn("_u", u).select(
+        *rows.columns,
+        F.when(F.col("_u") < F.lit(0.8), F.lit(0)).otherwise(F.lit(1)).alias(HOLDOUT),
+        F.floor(F.col("_u") * F.lit(k)).cast("int").alias(FOLD),
+    )
+
 
+def prepare(rows: DataFrame, key: list[str], concurrent_fits: int) -> DataFrame:
+    """Persist a dataset once, with its holdout side and fold, for all runs over it."""
+    return E.persist(with_parts(rows, key), concurrent_fits=concurrent_fits)
 
-def make_run(name: str, rows: DataFrame, key: list[str], method: str, scaling: str) -> E.Run:
-    """A persisted evaluation run of ``rows`` for one method ('-ho' or '-cv')."""
+
+def make_run(name: str, data: DataFrame, method: str, scaling: str) -> E.Run:
+    """An evaluation run of a prepared dataset for one method ('-ho' or '-cv')."""
     check_method(method)
     E.check_scaling(scaling)
     if method == "-ho":
-        # The network outlasts the other two fits, so the holdout data is sized for one fit.
-        return E.Run(name, E.persist(holdout_data(rows, key), concurrent_fits=1), E.holdout_rounds(), scaling)
-    return E.Run(name, E.persist(fold_data(rows, key), concurrent_fits=8), E.fold_rounds(), scaling)
+        return E.Run(name, data, E.holdout_rounds(), scaling, HOLDOUT)
+    return E.Run(name, data, E.fold_rounds(), scaling, FOLD)
 
 
 def _release(runs: list[E.Run]) -> None:
@@ -84,12 +92,19 @@ def evaluate(spark: SparkSession, runs: list[E.Run], parallelism: int | None = N
         _release(runs)
 
 
+def _single_run(examples: DataFrame, dataset: str, method: str, scaling: str) -> E.Run:
+    check_dataset(dataset)
+    E.check_scaling(scaling)
+    # The network outlasts the other fits of a holdout run, so that data is sized for one fit.
+    fits = 1 if method == "-ho" else 8
+    data = prepare(dataset_rows(examples, dataset), split_key(dataset), fits)
+    return make_run(dataset, data, method, scaling)
+
+
 def holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
                        scaling: str = "per_split") -> DataFrame:
     """model, test_examples, accuracy, f1 of the three models on an 80/20 holdout."""
-    check_dataset(dataset)
-    E.check_scaling(scaling)
-    run = make_run(dataset, dataset_rows(examples, dataset), split_key(dataset), "-ho", scaling)
+    run = _single_run(examples, dataset, "-ho", scaling)
     conf = evaluate(spark, [run])
     return E.run_scores(conf).select("model", "test_examples", "accuracy", "f1")
 
@@ -97,18 +112,13 @@ def holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str =
 def holdout_class_report(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
                          scaling: str = "per_split") -> DataFrame:
     """Per model and activity 1 to 4: true and predicted rows, precision, recall, f1."""
-    check_dataset(dataset)
-    E.check_scaling(scaling)
-    run = make_run(dataset, dataset_rows(examples, dataset), split_key(dataset), "-ho", scaling)
+    run = _single_run(examples, dataset, "-ho", scaling)
     conf = evaluate(spark, [run])
     return metrics.per_class(conf, ["model"])
 
 
 def cross_validation_confusion(spark: SparkSession, examples: DataFrame, dataset: str, scaling: str) -> DataFrame:
-    check_dataset(dataset)
-    E.check_scaling(scaling)
-    run = make_run(dataset, dataset_rows(examples, dataset), split_key(dataset), "-cv", scaling)
-    return evaluate(spark, [run])
+    return evaluate(spark, [_single_run(examples, dataset, "-cv", scaling)])
 
 
 def cross_validation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
@@ -129,11 +139,9 @@ def balanced_holdout_evaluation(spark: SparkSession, examples: DataFrame, datase
                                 scaling: str = "per_split") -> DataFrame:
     """Holdout on a rebalanced room, split on (reading_id, copy), with the share of
     test rows whose example also has a copy in training."""
-    check_dataset(dataset)
-    E.check_scaling(scaling)
-    run = make_run(dataset, dataset_rows(examples, dataset), split_key(dataset), "-ho", scaling)
-    train_ids = run.data.where(F.col("_part") == 0).select("reading_id").distinct()
-    test = run.data.where(F.col("_part") == 1)
+    run = _single_run(examples, dataset, "-ho", scaling)
+    train_ids = run.data.where(F.col(HOLDOUT) == 0).select("reading_id").distinct()
+    test = run.data.where(F.col(HOLDOUT) == 1)
     leak = test.join(train_ids, "reading_id", "left_semi").count()
     n_test = test.count()
     conf = evaluate(spark, [run])
@@ -149,9 +157,8 @@ def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dat
     check_dataset(dataset)
     E.check_scaling(scaling)
     room = DATASETS[dataset][0]
-    rows = examples.where(F.col("room") == room).select("trial_id", *DATASET_COLUMNS[:1], "room", *FEATURES, "activity")
-    data = with_fold(rows, ["trial_id"]).withColumn("_part", F.col("fold"))
-    run = E.Run(dataset, E.persist(data, concurrent_fits=8), E.fold_rounds(), scaling)
+    rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
+    run = make_run(dataset, prepare(rows, ["trial_id"], concurrent_fits=8), "-cv", scaling)
     conf = evaluate(spark, [run])
     return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
 
@@ -170,12 +177,12 @@ def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple
     E.check_scaling(scaling)
     base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"), concurrent_fits=8)
     try:
-        runs = [
-            make_run(f"{d} {m}", dataset_rows(base, d), split_key(d), m, scaling) for d, m in combos
-        ]
-        conf = evaluate(spark, runs)
+        prepared = {d: prepare(dataset_rows(base, d), split_key(d), concurrent_fits=8)
+                    for d in dict.fromkeys(d for d, _ in combos)}
+        runs = [make_run(f"{d} {m}", prepared[d], m, scaling) for d, m in combos]
     finally:
         base.unpersist()
+    conf = evaluate(spark, runs)
     means = E.mean_run_scores(conf)
     parts = F.split(F.col("run"), " ")
     return means.select(
@@ -187,16 +194,14 @@ def holdout_predictions(spark: SparkSession, examples: DataFrame, estimator, roo
     """Fit one model on a room's training rows (training-range scaling) and
     predict its test rows: reading_id, activity, probability, prediction."""
     rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
-    data = E.persist(holdout_data(rows, ["reading_id"]))
-    stats = E.part_statistics(data)
-    rng = E.combined_range(stats, [0])
+    data = prepare(rows, ["reading_id"], concurrent_fits=1)
+    rng = E.combined_range(E.part_statistics(data, HOLDOUT), [0])
     if rng is None:
         data.unpersist()
         raise ValueError(f"room {room} has no training rows")
-    train = models.model_input(E.scale_with(data.where(F.col("_part") == 0), rng, ["reading_id", "activity"]),
-                               ["reading_id", "activity"])
-    test = models.model_input(E.scale_with(data.where(F.col("_part") == 1), rng, ["reading_id", "activity"]),
-                              ["reading_id", "activity"])
+    keep = ["reading_id", "activity"]
+    train = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 0), rng, keep), keep)
+    test = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 1), rng, keep), keep)
     model = estimator.fit(train)
     return model, models.predictions(model, test, ["reading_id", "activity"]), data
 
@@ -207,14 +212,14 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
     from concurrent.futures import ThreadPoolExecutor
 
     rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
-    data = E.persist(holdout_data(rows, ["reading_id"]), concurrent_fits=1)
+    data = prepare(rows, ["reading_id"], concurrent_fits=1)
     try:
-        rng = E.combined_range(E.part_statistics(data), [0])
+        rng = E.combined_range(E.part_statistics(data, HOLDOUT), [0])
         if rng is None:
             raise ValueError(f"room {room} has no training rows")
         keep = ["reading_id", "activity"]
-        train = models.model_input(E.scale_with(data.where(F.col("_part") == 0), rng, keep), keep)
-        test = models.model_input(E.scale_with(data.where(F.col("_part") == 1), rng, keep), keep)
+        train = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 0), rng, keep), keep)
+        test = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 1), rng, keep), keep)
         with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
             fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
         out = None
@@ -229,7 +234,7 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
 def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train") -> DataFrame:
     """Per room 1 and 2: room, model, test_examples, accuracy, f1 on the holdout split."""
     runs = [
-        make_run(str(room), dataset_rows(examples, d), ["reading_id"], "-ho", scaling)
+        make_run(str(room), prepare(dataset_rows(examples, d), ["reading_id"], concurrent_fits=1), "-ho", scaling)
         for room, d in ((1, "-s1"), (2, "-s2"))
     ]
     conf = evaluate(spark, runs)

@@ -15,7 +15,8 @@ from tagwatch.plans import evaluation as E
 @pytest.fixture(scope="module")
 def cv_confusion(spark, small_dir):
     ex = common.examples(spark, small_dir)
-    run = training.make_run("-s1", training.dataset_rows(ex, "-s1"), ["reading_id"], "-cv", "per_split")
+    run = training.make_run("-s1", training.prepare(training.dataset_rows(ex, "-s1"), ["reading_id"], 8), "-cv",
+                            "per_split")
     n_rows = run.data.count()
     try:
         conf = E.score_runs(spark, [run], estimators={"dtree": models.decision_tree()})
