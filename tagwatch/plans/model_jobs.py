@@ -141,6 +141,11 @@ def trial_grouped_cross_validation(spark: SparkSession, tables_dir: str) -> Data
     return training.trial_grouped_cross_validation(spark, common.examples(spark, tables_dir))
 
 
+def trial_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout on room 1 with whole trials held out, scaled by training ranges."""
+    return training.trial_holdout_evaluation(spark, common.examples(spark, tables_dir))
+
+
 def evaluation_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four datasets with both methods: 24 rows of scores, stored as one table."""
     return common.stored(training.evaluation_grid(spark, common.examples(spark, tables_dir)), "evaluation_grid")

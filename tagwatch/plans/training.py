@@ -163,6 +163,24 @@ def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dat
     return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
 
 
+def trial_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
+                             scaling: str = "train") -> DataFrame:
+    """Holdout with whole trials held out: a trial is tested when u(1, trial_id) >= 0.8.
+
+    model, test_examples, accuracy, f1.  Only recorded datasets have trials
+    to split; a rebalanced dataset is rejected.
+    """
+    check_dataset(dataset)
+    E.check_scaling(scaling)
+    room, balanced = DATASETS[dataset]
+    if balanced:
+        raise ValueError("a split by trial needs a recorded dataset (-s1 or -s2)")
+    rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
+    run = make_run(dataset, prepare(rows, ["trial_id"], concurrent_fits=1), "-ho", scaling)
+    conf = evaluate(spark, [run])
+    return E.run_scores(conf).select("model", "test_examples", "accuracy", "f1")
+
+
 def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple[str, str]] | None = None,
                     scaling: str = "per_split") -> DataFrame:
     """Every (dataset, method) with the three models: dataset, method, model, accuracy, f1.

@@ -95,3 +95,16 @@ def test_rejects_unknown_arguments_before_work(spark, small_dir):
         model_jobs.holdout_evaluation(spark, small_dir, dataset="-s3")
     with pytest.raises(ValueError):
         model_jobs.cross_validation(spark, small_dir, scaling="global")
+
+
+def test_trial_holdout_tests_whole_trials(spark, small_dir):
+    from tagwatch.plans import split_jobs
+
+    split = split_jobs.trial_holdout_split(spark, small_dir).where("room = 1")
+    n_test = split.where("split = 'test'").count()
+    rows = model_jobs.trial_holdout_evaluation(spark, small_dir).collect()
+    if n_test == 0:
+        assert rows == []
+        return
+    assert {r["model"] for r in rows} == {"lr", "mlp", "dtree"}
+    assert all(r["test_examples"] == n_test and 0 <= r["accuracy"] <= 1 and 0 <= r["f1"] <= 1 for r in rows)
