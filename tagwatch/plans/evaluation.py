@@ -148,38 +148,38 @@ def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = N
 ROWS_PER_PARTITION = 25_000
 
 
-def fit_partitions(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
-    """Partitions for a dataset that ``concurrent_fits`` fits will read at once.
-
-    Large data gets one partition per ROWS_PER_PARTITION rows, rounded up
-    to whole waves of tasks over the cores.  Small data
-    gets a share of the cores: each L-BFGS iteration or tree level is a job
-    whose cost per task is mostly fixed, and above a handful of partitions
-    Spark's tree aggregation adds a second stage to every iteration, so a few
-    partitions per fit, with several fits running side by side, keep the
-    cores busier than many tiny tasks.
+def fit_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for a model dataset of ``rows`` rows.
+
+    Large data gets one partition per ROWS_PER_PARTITION rows, rounded up to
+    whole waves of tasks over the cores.  Small data gets half the cores:
+    each L-BFGS iteration or tree level is a job whose cost per task is
+    mostly fixed, and past a handful of partitions Spark's tree aggregation
+    adds a second stage to every iteration.  The count depends on the rows
+    alone, so every workflow that fits on a dataset sees it partitioned the
+    same way.
     """
     cores = spark.sparkContext.defaultParallelism
-    by_size = -(-rows // ROWS_PER_PARTITION)
-    by_cores = max(2, cores // (2 * max(1, concurrent_fits)))
-    n = max(1, by_size, by_cores)
-    # Past one wave of tasks, use whole waves so no pass ends with idle cores.
+    n = max(2, cores // 2, -(-rows // ROWS_PER_PARTITION))
     return n if n <= cores else -(-n // cores) * cores
 
 
-def persist(df: DataFrame, concurrent_fits: int = 1, partitions: int | None = None) -> DataFrame:
+def persist(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
     """Spread a dataset over the cores and keep it for the many passes of the fits.
 
     Every L-BFGS iteration and tree level is one pass, so a dataset that
     adaptive execution coalesced into a single partition would leave cores
     idle for hundreds of passes; one count and one repartition up front are
-    cheap by comparison.  The frame is materialized before it is returned,
-    so its input can be released right away.  Memory-and-disk storage spills
-    instead of failing, and a lost block is recomputed from the plan.
+    cheap by comparison.  Rows are hash-partitioned and sorted by their key,
+    so a dataset's partitions hold the same rows in the same order whichever
+    plan produced it, and fits on it are reproducible.  The frame is
+    materialized before it is returned, so its input can be released right
+    away.  Memory-and-disk storage spills instead of failing, and a lost
+    block is recomputed from the plan.
     """
     spark = df.sparkSession
-    n = partitions or fit_partitions(spark, df.count(), concurrent_fits)
-    kept = df.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
+    n = partitions or fit_partitions(spark, df.count())
+    kept = df.repartition(n, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
 

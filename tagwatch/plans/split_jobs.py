@@ -103,7 +103,7 @@ def random_sampler_split(spark: SparkSession, tables_dir: str, seed: int = 1, k:
     splits of one room see the same partitions, and the result is
     checkpointed before they are released.
     """
-    ex = persist(common.examples(spark, tables_dir).select("reading_id", "room", "activity"))
+    ex = persist(common.examples(spark, tables_dir).select("reading_id", "room", "activity"), ["reading_id"])
     out = None
     for room in ROOMS:
         r = ex.where(F.col("room") == room)

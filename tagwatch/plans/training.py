@@ -63,9 +63,14 @@ def with_parts(rows: DataFrame, key: list[str], k: int = 10) -> DataFrame:
     )
 
 
-def prepare(rows: DataFrame, key: list[str], concurrent_fits: int) -> DataFrame:
-    """Persist a dataset once, with its holdout side and fold, for all runs over it."""
-    return E.persist(with_parts(rows, key), concurrent_fits=concurrent_fits)
+def row_key(rows: DataFrame) -> list[str]:
+    """The columns that identify a row of a dataset: reading_id, and copy when present."""
+    return ["reading_id", "copy"] if "copy" in rows.columns else ["reading_id"]
+
+
+def prepare(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Persist a dataset once, with its holdout side and fold (hashed from ``key``), for all runs over it."""
+    return E.persist(with_parts(rows, key), row_key(rows))
 
 
 def make_run(name: str, data: DataFrame, method: str, scaling: str) -> E.Run:
@@ -95,9 +100,7 @@ def evaluate(spark: SparkSession, runs: list[E.Run], parallelism: int | None = N
 def _single_run(examples: DataFrame, dataset: str, method: str, scaling: str) -> E.Run:
     check_dataset(dataset)
     E.check_scaling(scaling)
-    # The network outlasts the other fits of a holdout run, so that data is sized for one fit.
-    fits = 1 if method == "-ho" else 8
-    data = prepare(dataset_rows(examples, dataset), split_key(dataset), fits)
+    data = prepare(dataset_rows(examples, dataset), split_key(dataset))
     return make_run(dataset, data, method, scaling)
 
 
@@ -158,7 +161,7 @@ def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dat
     E.check_scaling(scaling)
     room = DATASETS[dataset][0]
     rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
-    run = make_run(dataset, prepare(rows, ["trial_id"], concurrent_fits=8), "-cv", scaling)
+    run = make_run(dataset, prepare(rows, ["trial_id"]), "-cv", scaling)
     conf = evaluate(spark, [run])
     return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
 
@@ -176,7 +179,7 @@ def trial_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset:
     if balanced:
         raise ValueError("a split by trial needs a recorded dataset (-s1 or -s2)")
     rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
-    run = make_run(dataset, prepare(rows, ["trial_id"], concurrent_fits=1), "-ho", scaling)
+    run = make_run(dataset, prepare(rows, ["trial_id"]), "-ho", scaling)
     conf = evaluate(spark, [run])
     return E.run_scores(conf).select("model", "test_examples", "accuracy", "f1")
 
@@ -193,9 +196,9 @@ def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple
         check_dataset(d)
         check_method(m)
     E.check_scaling(scaling)
-    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"), concurrent_fits=8)
+    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"), ["reading_id"])
     try:
-        prepared = {d: prepare(dataset_rows(base, d), split_key(d), concurrent_fits=8)
+        prepared = {d: prepare(dataset_rows(base, d), split_key(d))
                     for d in dict.fromkeys(d for d, _ in combos)}
         runs = [make_run(f"{d} {m}", prepared[d], m, scaling) for d, m in combos]
     finally:
@@ -212,7 +215,7 @@ def holdout_predictions(spark: SparkSession, examples: DataFrame, estimator, roo
     """Fit one model on a room's training rows (training-range scaling) and
     predict its test rows: reading_id, activity, probability, prediction."""
     rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
-    data = prepare(rows, ["reading_id"], concurrent_fits=1)
+    data = prepare(rows, ["reading_id"])
     rng = E.combined_range(E.part_statistics(data, HOLDOUT), [0])
     if rng is None:
         data.unpersist()
@@ -230,7 +233,7 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
     from concurrent.futures import ThreadPoolExecutor
 
     rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
-    data = prepare(rows, ["reading_id"], concurrent_fits=1)
+    data = prepare(rows, ["reading_id"])
     try:
         rng = E.combined_range(E.part_statistics(data, HOLDOUT), [0])
         if rng is None:
@@ -252,7 +255,7 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
 def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train") -> DataFrame:
     """Per room 1 and 2: room, model, test_examples, accuracy, f1 on the holdout split."""
     runs = [
-        make_run(str(room), prepare(dataset_rows(examples, d), ["reading_id"], concurrent_fits=1), "-ho", scaling)
+        make_run(str(room), prepare(dataset_rows(examples, d), ["reading_id"]), "-ho", scaling)
         for room, d in ((1, "-s1"), (2, "-s2"))
     ]
     conf = evaluate(spark, runs)

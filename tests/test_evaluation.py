@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tagwatch.operators import models
 from tagwatch.plans import common, split_jobs, training
 from tagwatch.plans import evaluation as E
+from tagwatch.schema import FEATURES
 
 
 @pytest.fixture(scope="module")
 def cv_confusion(spark, small_dir):
     ex = common.examples(spark, small_dir)
-    run = training.make_run("-s1", training.prepare(training.dataset_rows(ex, "-s1"), ["reading_id"], 8), "-cv",
+    run = training.make_run("-s1", training.prepare(training.dataset_rows(ex, "-s1"), ["reading_id"]), "-cv",
                             "per_split")
     n_rows = run.data.count()
     try:
@@ -53,3 +54,20 @@ def test_engine_sampler_split_covers_every_example_once(spark, small_dir):
     ids = [r["reading_id"] for r in rows]
     assert len(ids) == len(set(ids)) == common.examples(spark, small_dir).count()
     assert {r["split"] for r in rows} <= {"train", "test"} and {r["fold"] for r in rows} <= set(range(10))
+
+
+def _layout(df):
+    """(partition, reading_id) of every row, in storage order."""
+    return [tuple(r) for r in df.select(F.spark_partition_id(), "reading_id").collect()]
+
+
+def test_a_dataset_is_partitioned_the_same_whichever_plan_made_it(spark, small_dir):
+    ex = common.examples(spark, small_dir)
+    direct = training.prepare(training.dataset_rows(ex, "-s1"), ["reading_id"])
+    base = E.persist(ex.select("reading_id", "room", *FEATURES, "activity").repartition(3), ["reading_id"])
+    via_base = training.prepare(training.dataset_rows(base, "-s1"), ["reading_id"])
+    try:
+        assert _layout(direct) == _layout(via_base)
+    finally:
+        for df in (direct, base, via_base):
+            df.unpersist()
