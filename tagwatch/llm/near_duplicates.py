@@ -18,15 +18,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwatch.llm.components import connected_components
 from tagwatch.llm.storage import by_key, stored
 from tagwatch.llm.text_hashing import shingle_sets
 
-GROUP_SETS = 256
-GROUP_TOKENS = 1 << 18
+#: A group is full at so many sets or shingles: what one task can hold and index.
+GROUP_SETS = 4096
+GROUP_TOKENS = 1 << 20
 
 
 def link_documents(docs: DataFrame, words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -134,8 +135,12 @@ def _group_links(full: DataFrame, min_percent: int) -> DataFrame:
     # Similar sets mostly share their smallest hashes, so sorting by these puts them side by side.
     likeness = [*(F.try_element_at("tokens", F.lit(i)) for i in (1, 2, 3)), F.col("set_id")]
     similar_first = full.repartitionByRange(*likeness).sortWithinPartitions(*likeness)
-    schema = "group long, set_id binary, copies long, size long, tokens array<long>"
-    grouped = stored(similar_first.select("set_id", "copies", "size", "tokens").mapInArrow(_number_groups, schema), "shingle-groups")
+    placed = similar_first.select("set_id", "copies", "size", "tokens").mapInArrow(_fill_levels, "part int, level double, set_id binary, copies long, size long, tokens array<long>")
+    placed = stored(placed, "sorted-shingles")
+    levels = placed.groupBy("part").agg(F.max("level").alias("height"))
+    below = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("part", F.coalesce(F.sum("height").over(below), F.lit(0.0)).alias("below"))
+    grouped = placed.join(F.broadcast(levels), "part").withColumn("group", F.floor(F.col("below") + F.col("level"))).drop("part", "level", "below")
 
     matrix = grouped.select("group", F.explode("tokens").alias("token")).distinct()
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
@@ -152,18 +157,13 @@ def _group_links(full: DataFrame, min_percent: int) -> DataFrame:
     return together.mapInArrow(_compare(min_percent), "set_id binary, linked binary, n_links long")
 
 
-def _number_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number runs of neighbouring sets, each within the size limits of a group."""
-    group = TaskContext.get().partitionId() << 32
-    sets = tokens = 0
+def _fill_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many groups the sets of a partition fill up to each set, as a running sum."""
+    part, level = TaskContext.get().partitionId(), 0.0
     for batch in batches:
-        groups = []
-        for size in batch["size"].to_pylist():
-            if sets and (sets >= GROUP_SETS or tokens + size > GROUP_TOKENS):
-                group, sets, tokens = group + 1, 0, 0
-            sets, tokens = sets + 1, tokens + size
-            groups.append(group)
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), *batch.columns], ["group", *batch.schema.names])
+        levels = level + np.cumsum(np.maximum(1 / GROUP_SETS, batch["size"].to_numpy() / GROUP_TOKENS))
+        level = levels[-1] if len(levels) else level
+        yield pa.RecordBatch.from_arrays([pa.array([part] * len(batch), pa.int32()), pa.array(levels), *batch.columns], ["part", "level", *batch.schema.names])
 
 
 class _Group:
