@@ -37,7 +37,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
         weight = F.coalesce(*named, F.lit(0.0))
     sources = sources.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0))
     total = sources.agg(F.sum("weight").alias("all_weights"), F.sum("chars").alias("all_chars"))
-    rate = F.col("weight") / F.col("all_weights") * F.col("all_chars") * volume / F.col("chars")
+    rate = F.try_divide("weight", "all_weights") * volume * F.try_divide("all_chars", "chars")
     return sources.crossJoin(F.broadcast(total)).select("source", "chars", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
