@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwatch.llm.storage import stored
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 PREFIXES = (3, 4, 5)
@@ -36,71 +38,81 @@ def cues(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, seed: int = 1) -> SentenceModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_cues: int = 3000, seed: int = 1) -> SentenceModel:
     """Learn sentence scores from ``labels`` (doc_id, toxic) of documents (doc_id, text).
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
-    doc_id; rows with a null in either column are not.  Without any labelled
-    document the model finds every sentence clean.
+    doc_id; rows with a null in either column are not.  Cues are the up to
+    ``max_cues`` words and beginnings most clearly in excess in toxic documents.
+    Without any toxic document the model finds every sentence clean.
     """
-    chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sentences = sample.mapInArrow(_sentence_words, "toxic int, words array<string>")
-    return fit([(row["toxic"], [s.split(" ") for s in row["words"]]) for row in sentences.toLocalIterator()])
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-documents")
+    rate = sample.agg(F.avg("toxic")).first()[0]
+    if not rate:
+        return SentenceModel(-20.0, {})
+    found = sample.mapInArrow(_count_cues, "cue string, documents long, toxic long").groupBy("cue").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+    excess = (F.col("toxic") - rate * F.col("documents")) / F.sqrt(rate * (1 - rate) * F.col("documents") + 1)
+    found = found.where("toxic >= 3").select("cue", excess.alias("excess")).where("excess > 3")
+    known = [row["cue"] for row in found.orderBy(F.desc("excess"), "cue").limit(max_cues).collect()]
+    values = _climb(sample.mapInArrow(_find_cues(known), "toxic int, plain int, cues array<array<int>>").toArrow(), len(known))
+    return SentenceModel(float(values[-1]), {cue: float(value) for cue, value in zip(known, values) if abs(value) > 0.01})
 
 
-def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and toxic ones, each cue occurs."""
     for batch in batches:
-        words = [[" ".join(sorted(set(WORD.findall(s)))) for s in SENTENCE.findall((text or "").lower())] for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
+        seen, hits = Counter(), Counter()
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            found = {cue for word in set(WORD.findall((text or "").lower())) for cue in cues(word)}
+            seen.update(found)
+            if toxic:
+                hits.update(found)
+        columns = [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64()), pa.array([hits[cue] for cue in seen], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["cue", "documents", "toxic"])
 
 
-def fit(documents: list[tuple[int, list[list[str]]]], max_cues: int = 3000, steps: int = 300) -> SentenceModel:
-    """Fit the model to (label, words of each sentence) of some documents.
+def _find_cues(known: list[str]):
+    """Per document the numbers of the known cues in each sentence, and how many sentences have none."""
+    number = {cue: i for i, cue in enumerate(known)}
 
-    Cues are the words and beginnings that are clearly more frequent in toxic
-    documents.  The likelihood of the labels under noisy-or is climbed by Adam.
-    """
-    toxic = np.array([label for label, _ in documents])
-    if not toxic.any():
-        return SentenceModel(-20.0, {})
-    seen, hits = Counter(), Counter()
-    for label, sentences in documents:
-        found = {cue for words in sentences for word in words for cue in cues(word)}
-        seen.update(found)
-        if label:
-            hits.update(found)
-    rate = toxic.mean()
-    excess = {cue: (n - rate * seen[cue]) / math.sqrt(rate * (1 - rate) * seen[cue] + 1) for cue, n in hits.items() if n >= 3}
-    chosen = [cue for cue in sorted(excess, key=lambda c: (-excess[c], c))[:max_cues] if excess[cue] > 3]
-    number = {cue: i for i, cue in enumerate(chosen)}
-    return _climb(documents, toxic, number, steps)
-
-
-def _climb(documents, toxic: np.ndarray, number: dict[str, int], steps: int) -> SentenceModel:
-    cue_of, sentence_of, document_of = [], [], []
-    for document, (_, sentences) in enumerate(documents):
-        for words in sentences:
-            found = [number[cue] for word in words for cue in cues(word) if cue in number]
-            cue_of += found
-            sentence_of += [len(document_of)] * len(found)
-            document_of.append(document)
-    cue_of, sentence_of, document_of = (np.array(x, np.int64) for x in (cue_of, sentence_of, document_of))
-    values = np.zeros(len(number) + 1)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plain, found = [], []
+            for text in batch["text"].to_pylist():
+                sentences = [[number[cue] for word in set(WORD.findall(s)) for cue in cues(word) if cue in number] for s in SENTENCE.findall((text or "").lower())]
+                found.append([s for s in sentences if s])
+                plain.append(len(sentences) - len(found[-1]))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(plain, pa.int32()), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["toxic", "plain", "cues"])
+
+    return run
+
+
+def _climb(documents: pa.Table, n_cues: int, steps: int = 300) -> np.ndarray:
+    """Weights of the cues, then the bias: Adam climbs the likelihood of the labels under noisy-or."""
+    toxic, plain = documents["toxic"].to_numpy(), documents["plain"].to_numpy()
+    sentences = documents["cues"].combine_chunks()
+    document_of = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
+    sentences = sentences.flatten()
+    sentence_of = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
+    cue_of = sentences.flatten().to_numpy()
+    values = np.zeros(n_cues + 1)
     values[-1] = -6.0
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        odds = values[-1] + np.bincount(sentence_of, values[cue_of], len(document_of))
-        clean = np.bincount(document_of, np.logaddexp(0, odds), len(toxic))
+        bias = values[-1]
+        odds = bias + np.bincount(sentence_of, values[cue_of], len(sentences))
+        clean = np.bincount(document_of, np.logaddexp(0, odds), len(toxic)) + plain * np.logaddexp(0, bias)
         slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
-        slope = slope[document_of] / (1 + np.exp(-odds))
-        gradient = np.append(np.bincount(cue_of, slope[sentence_of], len(number)), slope.sum()) / len(toxic)
-        gradient += 1e-5 * np.sign(values) * (np.arange(len(values)) < len(number))
+        of_sentence = slope[document_of] / (1 + np.exp(-odds))
+        of_bias = of_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-bias))
+        gradient = np.append(np.bincount(cue_of, of_sentence[sentence_of], n_cues), of_bias) / len(toxic)
+        gradient[:-1] += 1e-5 * np.sign(values[:-1])
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         values -= 0.1 * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    return SentenceModel(float(values[-1]), {cue: float(values[i]) for cue, i in number.items() if abs(values[i]) > 0.01})
+    return values
 
 
 def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
