@@ -54,8 +54,10 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_c
         return SentenceModel(-20.0, {})
     found = sample.mapInArrow(_count_cues, "cue string, documents long, toxic long").groupBy("cue").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - rate * F.col("documents")) / F.sqrt(rate * (1 - rate) * F.col("documents") + 1)
-    found = found.where("toxic >= 3").select("cue", excess.alias("excess")).where("excess > 3")
-    known = [row["cue"] for row in found.orderBy(F.desc("excess"), "cue").limit(max_cues).collect()]
+    found = stored(found.where("toxic >= 3").select("cue", excess.alias("excess")), "cues")
+    # So many standard deviations are more than the largest of that many chance excesses.
+    by_chance = math.sqrt(2 * math.log(max(found.count(), 2)))
+    known = [row["cue"] for row in found.where(F.col("excess") > by_chance).orderBy(F.desc("excess"), "cue").limit(max_cues).collect()]
     values = _climb(sample.mapInArrow(_find_cues(known), "toxic int, plain int, cues array<array<int>>").toArrow(), len(known))
     return SentenceModel(float(values[-1]), {cue: float(value) for cue, value in zip(known, values) if abs(value) > 0.01})
 
