@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.llm.components import connected_components
 from tagwatch.llm.storage import by_key, stored
-from tagwatch.llm.text_hashing import shingle_sets
+from tagwatch.llm.text_hashing import shingle_sets, small_batches
 
 #: A group is full at so many sets or shingles: what one task can hold and index.
 GROUP_SETS = 4096
@@ -101,7 +101,7 @@ def _sampled_sets(words: int, share: float):
     limit = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, samples = [], [], []
             for tokens in shingle_sets(_binary(batch["text"]), words):
                 ids.append(_set_id(tokens))
@@ -114,7 +114,7 @@ def _sampled_sets(words: int, share: float):
 
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [tokens for tokens in shingle_sets(_binary(batch["text"]), words) if len(tokens)]
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(t) for t in sets], pa.binary()), _lists(sets)], ["set_id", "tokens"])
 

@@ -10,13 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+#: Rows whose texts a worker holds as Python objects at a time.
+BATCH_ROWS = 1000
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``BATCH_ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; kept between calls unless a text is very long."""
     if len(_powers[base]) < n:

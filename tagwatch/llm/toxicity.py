@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwatch.llm.storage import stored
+from tagwatch.llm.text_hashing import small_batches
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
@@ -64,7 +65,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_c
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents, and toxic ones, each cue occurs."""
-    for batch in batches:
+    for batch in small_batches(batches):
         seen, hits = Counter(), Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             found = {cue for word in set(WORD.findall((text or "").lower())) for cue in cues(word)}
@@ -80,7 +81,7 @@ def _find_cues(known: list[str]):
     number = {cue: i for i, cue in enumerate(known)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             plain, found = [], []
             for text in batch["text"].to_pylist():
                 sentences = [[number[cue] for word in set(WORD.findall(s)) for cue in cues(word) if cue in number] for s in SENTENCE.findall((text or "").lower())]
@@ -143,7 +144,7 @@ class _Weights(dict):
         self.cues = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = weight = sum(self.cues.get(cue, 0.0) for cue in cues(word))
         return weight
@@ -154,7 +155,7 @@ def drop_toxic(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_odds = _sentence_odds(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array([_noisy_or(log_odds(_lower(text or ""))) < 0.5 for text in batch["text"].to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
@@ -176,7 +177,7 @@ def _score(model: SentenceModel):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_odds = _sentence_odds(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             scores, places = [], []
             for text in batch["text"].to_pylist():
                 text = _lower(text or "")
