@@ -143,13 +143,16 @@ def _group_links(full: DataFrame, min_percent: int) -> DataFrame:
     grouped = placed.join(F.broadcast(levels), "part").withColumn("group", F.floor(F.col("below") + F.col("level"))).drop("part", "level", "below")
 
     matrix = grouped.select("group", F.explode("tokens").alias("token")).distinct()
-    spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
+    same_groups = F.xxhash64(F.min("group"), F.max("group"), F.bit_xor(F.xxhash64("group"))).alias("spread")
+    spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), same_groups).where("groups > 1")
     shared = grouped.select("group", "set_id", "size", F.explode("tokens").alias("token")).join(spread, "token")
-    shared = shared.groupBy("set_id").agg(F.first("group").alias("own"), F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("shared"))
+    shared = shared.groupBy("set_id").agg(F.first("group").alias("own"), F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("groups", "spread", "token"))).alias("shared"))
     # Of any so many shingles, a similar set holds at least one; the rarest point to the fewest groups.
     needed = (F.floor(F.col("size") * (100 - min_percent) / 100) + 1 - (F.col("size") - F.size("shared"))).cast("int")
     probes = shared.where(needed > 0).select("set_id", "own", F.explode(F.slice("shared", F.lit(1), needed)).alias("probe"))
-    opened = probes.select("set_id", "own", F.col("probe.token").alias("token")).join(matrix, "token").where("group != own").select("group", "set_id").distinct()
+    # Shingles that are in the same groups point to the same ones, so one of them is enough.
+    probes = probes.groupBy("set_id", "own", "probe.groups", "probe.spread").agg(F.min("probe.token").alias("token"))
+    opened = probes.select("set_id", "own", "token").join(matrix, "token").where("group != own").select("group", "set_id").distinct()
 
     members = grouped.select("group", F.lit(0).alias("visitor"), "set_id", "copies", "size", "tokens")
     visitors = opened.join(grouped.drop("group"), "set_id").select("group", F.lit(1).alias("visitor"), "set_id", "copies", "size", "tokens")
