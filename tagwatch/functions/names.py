@@ -22,7 +22,7 @@ def name_room(name: Column) -> Column:
 
 def name_trial_no(name: Column) -> Column:
     return F.when(
-        is_trial_name(name), F.regexp_extract(name, TRIAL_NAME_PATTERN, 2).try_cast("decimal(38,0)").cast("bigint")
+        is_trial_name(name), F.regexp_extract(name, TRIAL_NAME_PATTERN, 2).try_cast("bigint")
     )
 
 

@@ -45,4 +45,4 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a table and return the table read back, columns in the same order."""
     path = write_table(df, name, partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -35,6 +35,9 @@ from tagwatch.schema import FEATURES, SCALINGS
 
 log = logging.getLogger(__name__)
 
+#: A classifier is fitted on at most so many of its training rows.
+FIT_ROWS = 10_000
+
 CONFUSION_SCHEMA = "run string, model string, round int, activity int, prediction int, examples bigint"
 
 
@@ -95,7 +98,18 @@ def scale_with(df: DataFrame, rng: dict, keep: list[str]) -> DataFrame:
     return df.select(*keep, *cols)
 
 
-def _round_sides(run: Run, rnd: Round):
+def fit_sample(train: DataFrame, most: int = FIT_ROWS) -> DataFrame:
+    """At most ``most`` training rows, chosen by a hash of their key.
+
+    They form one partition in hash order: every one of a network's hundreds of
+    iterations is a pass over them, whose cost on so few rows is Spark's own,
+    and the same rows in the same order give the same model in every workflow.
+    """
+    key = [c for c in ("reading_id", "copy") if c in train.columns]
+    return train.orderBy(F.xxhash64(*key), *key).limit(most).coalesce(1)
+
+
+def _round_sides(run: Run, rnd: Round, fit_rows: int):
     train_rng = combined_range(run.stats, rnd.train_parts)
     test_rng = combined_range(run.stats, rnd.test_parts)
     if test_rng is None:
@@ -106,7 +120,7 @@ def _round_sides(run: Run, rnd: Round):
     test = run.data.where(F.col(run.part_col).isin(*rnd.test_parts))
     test_scale = test_rng if run.scaling == "per_split" else train_rng
     return (
-        models.model_input(scale_with(train, train_rng, ["activity"]), []),
+        models.model_input(scale_with(fit_sample(train, fit_rows), train_rng, ["activity"]), []).persist(),
         models.model_input(scale_with(test, test_scale, ["activity"]), []),
     )
 
@@ -123,15 +137,19 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = None,
-               parallelism: int | None = None) -> DataFrame:
-    """Confusion cells of every (run, model, round); the data of each run must be persisted."""
+               parallelism: int | None = None, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Confusion cells of every (run, model, round); the data of each run must be persisted.
+
+    Each model is fitted on at most ``fit_rows`` training rows; scaling ranges
+    and test rows are complete.
+    """
     estimators = estimators or models.estimators()
     tasks = []
     for run in runs:
         check_scaling(run.scaling)
         run.stats = part_statistics(run.data, run.part_col)
         for rnd in run.rounds:
-            sides = _round_sides(run, rnd)
+            sides = _round_sides(run, rnd, fit_rows)
             if sides is None:
                 continue
             for name, est in estimators.items():
@@ -139,47 +157,20 @@ def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = N
     workers = parallelism or default_parallelism(spark)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(lambda t: _fit_and_confuse(*t), tasks))
+    for _, _, _, _, train, _ in tasks:
+        train.unpersist()
     cells = [c for r in results for c in r]
     return spark.createDataFrame(cells, CONFUSION_SCHEMA)
 
 
-# A model dataset is cut into partitions of about this many rows: one
-# gradient pass of the network costs some 7,000 multiply-adds per row.
-ROWS_PER_PARTITION = 25_000
-
-
-def fit_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for a model dataset of ``rows`` rows.
+def persist(df: DataFrame) -> DataFrame:
+    """Keep a dataset for the passes of an evaluation.
 
-    Large data gets one partition per ROWS_PER_PARTITION rows, rounded up to
-    whole waves of tasks over the cores.  Small data gets half the cores:
-    each L-BFGS iteration or tree level is a job whose cost per task is
-    mostly fixed, and past a handful of partitions Spark's tree aggregation
-    adds a second stage to every iteration.  The count depends on the rows
-    alone, so every workflow that fits on a dataset sees it partitioned the
-    same way.
+    The frame is materialized before it is returned, so its input is read once
+    and can be released right away.  Memory-and-disk storage spills instead of
+    failing, and a lost block is recomputed from the plan.
     """
-    cores = spark.sparkContext.defaultParallelism
-    n = max(2, cores // 2, -(-rows // ROWS_PER_PARTITION))
-    return n if n <= cores else -(-n // cores) * cores
-
-
-def persist(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
-    """Spread a dataset over the cores and keep it for the many passes of the fits.
-
-    Every L-BFGS iteration and tree level is one pass, so a dataset that
-    adaptive execution coalesced into a single partition would leave cores
-    idle for hundreds of passes; one count and one repartition up front are
-    cheap by comparison.  Rows are hash-partitioned and sorted by their key,
-    so a dataset's partitions hold the same rows in the same order whichever
-    plan produced it, and fits on it are reproducible.  The frame is
-    materialized before it is returned, so its input can be released right
-    away.  Memory-and-disk storage spills instead of failing, and a lost
-    block is recomputed from the plan.
-    """
-    spark = df.sparkSession
-    n = partitions or fit_partitions(spark, df.count())
-    kept = df.repartition(n, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
 
@@ -199,7 +190,3 @@ def mean_run_scores(confusion: DataFrame) -> DataFrame:
         F.avg("f1").alias("f1"),
     )
 
-
-def model_order(df: DataFrame) -> DataFrame:
-    order = F.when(F.col("model") == "lr", 0).when(F.col("model") == "mlp", 1).otherwise(2)
-    return df.orderBy(order)

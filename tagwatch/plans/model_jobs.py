@@ -11,11 +11,13 @@ from tagwatch.operators.features import ranges, apply_ranges
 from tagwatch.plans import common, training
 from tagwatch.plans.requests import resolve_requests
 from tagwatch.schema import FEATURES, ROOMS
+from tagwatch.session import work_dir
 from tagwatch.sources import readings as R
 from tagwatch.sources.tables import read_table
 
 
 def _holdout_predictions(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
+    work_dir(spark)
     _, preds, data = training.holdout_predictions(spark, common.examples(spark, tables_dir), estimator, room=1)
     try:
         return preds.checkpoint(eager=True)
@@ -105,28 +107,28 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
                        scaling: str = "per_split") -> DataFrame:
     """The holdout run: model, test_examples, accuracy, f1."""
-    training.check_dataset(dataset)
+    training.check_run(dataset, scaling)
     return training.holdout_evaluation(spark, common.examples(spark, tables_dir), dataset, scaling)
 
 
 def cross_validation(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
                      scaling: str = "per_split") -> DataFrame:
     """The 10-fold run: model, folds, mean accuracy, mean f1."""
-    training.check_dataset(dataset)
+    training.check_run(dataset, scaling)
     return training.cross_validation(spark, common.examples(spark, tables_dir), dataset, scaling)
 
 
 def fold_scores(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
                 scaling: str = "per_split") -> DataFrame:
     """Per-fold scores of the 10-fold run."""
-    training.check_dataset(dataset)
+    training.check_run(dataset, scaling)
     return training.fold_scores(spark, common.examples(spark, tables_dir), dataset, scaling)
 
 
 def holdout_class_report(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
                          scaling: str = "per_split") -> DataFrame:
     """Per-class precision, recall and F1 of each model in the holdout run."""
-    training.check_dataset(dataset)
+    training.check_run(dataset, scaling)
     return training.holdout_class_report(spark, common.examples(spark, tables_dir), dataset, scaling)
 
 

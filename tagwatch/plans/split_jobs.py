@@ -10,6 +10,7 @@ from tagwatch.operators import splits
 from tagwatch.plans import common
 from tagwatch.plans.evaluation import persist
 from tagwatch.schema import ACTIVITIES, FEATURES, ROOMS
+from tagwatch.session import work_dir
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def random_sampler_split(spark: SparkSession, tables_dir: str, seed: int = 1, k:
     splits of one room see the same partitions, and the result is
     checkpointed before they are released.
     """
-    ex = persist(common.examples(spark, tables_dir).select("reading_id", "room", "activity"), ["reading_id"])
+    ex = common.examples(spark, tables_dir).select("reading_id", "room", "activity")
+    ex = persist(ex.repartition("reading_id").sortWithinPartitions("reading_id"))
     out = None
     for room in ROOMS:
         r = ex.where(F.col("room") == room)
@@ -116,6 +118,7 @@ def random_sampler_split(spark: SparkSession, tables_dir: str, seed: int = 1, k:
             labelled = part if labelled is None else labelled.unionByName(part)
         both = sides.join(labelled, "reading_id", "inner")
         out = both if out is None else out.unionByName(both)
+    work_dir(spark)
     try:
         return out.select("reading_id", "room", "activity", "split", "fold").checkpoint(eager=True)
     finally:

@@ -10,6 +10,7 @@ rebalanced dataset, whose copies of one example may land on both sides.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tagwatch.operators.balance import rebalance
 from tagwatch.functions.keyhash import unit_hash
 from tagwatch.plans import evaluation as E
 from tagwatch.schema import DATASETS, FEATURES, METHODS
+from tagwatch.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,12 @@ def check_dataset(dataset: str) -> None:
         raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(DATASETS)}")
 
 
+def check_run(dataset: str, scaling: str) -> None:
+    """Reject an unknown dataset or scaling; jobs call this before they read any table."""
+    check_dataset(dataset)
+    E.check_scaling(scaling)
+
+
 def check_method(method: str) -> None:
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; expected one of {', '.join(METHODS)}")
@@ -63,14 +71,9 @@ def with_parts(rows: DataFrame, key: list[str], k: int = 10) -> DataFrame:
     )
 
 
-def row_key(rows: DataFrame) -> list[str]:
-    """The columns that identify a row of a dataset: reading_id, and copy when present."""
-    return ["reading_id", "copy"] if "copy" in rows.columns else ["reading_id"]
-
-
 def prepare(rows: DataFrame, key: list[str]) -> DataFrame:
     """Persist a dataset once, with its holdout side and fold (hashed from ``key``), for all runs over it."""
-    return E.persist(with_parts(rows, key), row_key(rows))
+    return E.persist(with_parts(rows, key))
 
 
 def make_run(name: str, data: DataFrame, method: str, scaling: str) -> E.Run:
@@ -196,7 +199,7 @@ def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple
         check_dataset(d)
         check_method(m)
     E.check_scaling(scaling)
-    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"), ["reading_id"])
+    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"))
     try:
         prepared = {d: prepare(dataset_rows(base, d), split_key(d))
                     for d in dict.fromkeys(d for d, _ in combos)}
@@ -221,17 +224,17 @@ def holdout_predictions(spark: SparkSession, examples: DataFrame, estimator, roo
         data.unpersist()
         raise ValueError(f"room {room} has no training rows")
     keep = ["reading_id", "activity"]
-    train = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 0), rng, keep), keep)
+    train = models.model_input(E.scale_with(E.fit_sample(data.where(F.col(HOLDOUT) == 0)), rng, keep), keep).persist()
     test = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 1), rng, keep), keep)
     model = estimator.fit(train)
+    train.unpersist()
     return model, models.predictions(model, test, ["reading_id", "activity"]), data
 
 
 def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, room: int = 1) -> DataFrame:
     """Fit each estimator on a room's training rows (training-range scaling)
     and predict its test rows: model, reading_id, activity, probability, prediction."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    work_dir(spark)
     rows = examples.where(F.col("room") == room).select("reading_id", *FEATURES, "activity")
     data = prepare(rows, ["reading_id"])
     try:
@@ -239,10 +242,11 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
         if rng is None:
             raise ValueError(f"room {room} has no training rows")
         keep = ["reading_id", "activity"]
-        train = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 0), rng, keep), keep)
+        train = models.model_input(E.scale_with(E.fit_sample(data.where(F.col(HOLDOUT) == 0)), rng, keep), keep).persist()
         test = models.model_input(E.scale_with(data.where(F.col(HOLDOUT) == 1), rng, keep), keep)
         with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
             fitted = dict(zip(estimators, pool.map(lambda e: e.fit(train), estimators.values())))
+        train.unpersist()
         out = None
         for name, model in fitted.items():
             part = models.predictions(model, test, keep).select(F.lit(name).alias("model"), "*")
@@ -254,10 +258,14 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
 
 def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train") -> DataFrame:
     """Per room 1 and 2: room, model, test_examples, accuracy, f1 on the holdout split."""
-    runs = [
-        make_run(str(room), prepare(dataset_rows(examples, d), ["reading_id"]), "-ho", scaling)
-        for room, d in ((1, "-s1"), (2, "-s2"))
-    ]
+    base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"))
+    try:
+        runs = [
+            make_run(str(room), prepare(dataset_rows(base, d), ["reading_id"]), "-ho", scaling)
+            for room, d in ((1, "-s1"), (2, "-s2"))
+        ]
+    finally:
+        base.unpersist()
     conf = evaluate(spark, runs)
     return E.run_scores(conf).select(
         F.col("run").cast("int").alias("room"), "model", "test_examples", "accuracy", "f1"

@@ -115,8 +115,3 @@ def exclusion_counts(room_readings_df: DataFrame) -> DataFrame:
         .groupBy("room", "reason")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-
-
-def load_examples(sensor_readings: DataFrame, trials: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Deduplicated, room-tagged examples of both rooms."""
-    return examples(room_readings(dedupe_readings(sensor_readings), trials, extra))

@@ -8,7 +8,6 @@ repeated keys).
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -25,8 +24,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tagwatch-tests")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagwatch-tests-"))
     yield session
     session.stop()
 

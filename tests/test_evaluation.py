@@ -61,13 +61,13 @@ def _layout(df):
     return [tuple(r) for r in df.select(F.spark_partition_id(), "reading_id").collect()]
 
 
-def test_a_dataset_is_partitioned_the_same_whichever_plan_made_it(spark, small_dir):
+def test_models_are_fitted_on_the_same_rows_whichever_plan_made_them(spark, small_dir):
     ex = common.examples(spark, small_dir)
     direct = training.prepare(training.dataset_rows(ex, "-s1"), ["reading_id"])
-    base = E.persist(ex.select("reading_id", "room", *FEATURES, "activity").repartition(3), ["reading_id"])
+    base = E.persist(ex.select("reading_id", "room", *FEATURES, "activity").repartition(3))
     via_base = training.prepare(training.dataset_rows(base, "-s1"), ["reading_id"])
     try:
-        assert _layout(direct) == _layout(via_base)
+        assert _layout(E.fit_sample(direct)) == _layout(E.fit_sample(via_base))
     finally:
         for df in (direct, base, via_base):
             df.unpersist()

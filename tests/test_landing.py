@@ -7,9 +7,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagwatch.functions.lines import with_parsed_line
+from tagwatch.plans import landing_jobs
 from tagwatch.schema import MEASUREMENT, READING_LINES_SCHEMA
 from tagwatch.sources import landing as L
 from tagwatch.sources.files import read_landed_lines, read_trial_csv
@@ -20,6 +22,8 @@ GOOD = "0,0.50401,1.08886,-0.45556,1,-52,5.0654,920.75,4"
 CASES = [
     (GOOD, None),
     (GOOD + "\r", None),
+    (GOOD + "\r\r", "not_number"),
+    (GOOD.replace(",920.75", "\r,920.75"), "not_number"),
     ("1.5, 0.1 , 8.2e-05,-0.4,2,-52.5,5.0,920.75,3", None),
     ("2.0,1,1,1,2.0,-50,1,921.25,1.0", None),
     ("", "blank"),
@@ -44,7 +48,7 @@ def test_line_rule(spark):
     got = {r["i"]: r for r in with_parsed_line(df).collect()}
     for i, (line, reason) in enumerate(CASES):
         assert got[i]["reason"] == reason, (line, got[i]["reason"])
-    assert got[2]["acc_vertical"] == 8.2e-05 and got[3]["antenna_id"] == 2 and got[3]["activity"] == 1
+    assert got[4]["acc_vertical"] == 8.2e-05 and got[5]["antenna_id"] == 2 and got[5]["activity"] == 1
     assert got[0]["time_s"] == 0.0
 
 
@@ -69,6 +73,18 @@ def test_latest_delivery_replaces_and_skips_other_names(spark):
     assert inv["d1p01m"]["accepted"] is False and inv["x1F"]["trial_pattern"] is False
 
 
+@pytest.mark.parametrize("name, line, rows", [
+    ("d1p01M", "no numbers", []),
+    ("xF", GOOD, [("xF", None, None)]),
+    ("d1p" + "9" * 20 + "F", GOOD, [("d1p" + "9" * 20 + "F", 1, None)]),
+])
+def test_ingest_of_odd_deliveries(spark, tmp_path, name, line, rows):
+    _lines(spark, [(name, dt.datetime(2026, 1, 1), 1, line)]).write.parquet(str(tmp_path / "reading_lines.parquet"))
+    found = landing_jobs.ingest_trial_files(spark, str(tmp_path))
+    assert dict(found.dtypes)["room"] == "int"
+    assert [(r["file_name"], r["room"], r["trial_no"]) for r in found.collect()] == rows
+
+
 def test_round_trip_through_files(spark, small_dir):
     table = spark.read.parquet(os.path.join(small_dir, "reading_lines.parquet"))
     latest = L.latest_delivery_lines(table, accepted_only=False).select("file_name", "line_no", "line")

@@ -12,7 +12,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tagwatch.plans import feature_jobs, model_jobs
+from tagwatch.plans import evaluation, feature_jobs, model_jobs
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,15 @@ def test_rejects_unknown_arguments_before_work(spark, small_dir):
         model_jobs.holdout_evaluation(spark, small_dir, dataset="-s3")
     with pytest.raises(ValueError):
         model_jobs.cross_validation(spark, small_dir, scaling="global")
+    with pytest.raises(ValueError):
+        model_jobs.holdout_evaluation(spark, "/no/such/folder", scaling="global")
+
+
+def test_fit_sample_is_bounded_and_the_same_for_any_partitioning(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "reading_id")
+    first = evaluation.fit_sample(rows, 700)
+    assert first.count() == 700 and first.rdd.getNumPartitions() == 1
+    assert first.collect() == evaluation.fit_sample(rows.repartition(7), 700).collect()
 
 
 def test_trial_holdout_tests_whole_trials(spark, small_dir):
