@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwatch.schema import FEATURES, NUM_CLASSES
@@ -55,13 +55,13 @@ def mlp(layers: list[int] | None = None, max_iter: int = 400) -> MultilayerPerce
     )
 
 
-def decision_tree() -> DecisionTreeClassifier:
-    """One Gini tree of depth at most 5 over continuous features."""
+def decision_tree(max_depth: int = 5) -> DecisionTreeClassifier:
+    """One Gini tree over continuous features."""
     return DecisionTreeClassifier(
         featuresCol="features",
         labelCol="label",
         impurity="gini",
-        maxDepth=5,
+        maxDepth=max_depth,
         maxBins=32,
         minInstancesPerNode=1,
         minInfoGain=0.0,
@@ -79,12 +79,16 @@ def label_column(name: str = "activity"):
     return F.col(name).cast("double").alias("label", metadata=meta)
 
 
+def feature_vectors(df: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    """Kept columns, any further ones, and the features as one vector."""
+    doubles = [F.col(f).cast("double").alias(f) for f in FEATURES]
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+    return assembler.transform(df.select(*keep, *doubles, *more)).drop(*FEATURES)
+
+
 def model_input(df: DataFrame, keep: list[str]) -> DataFrame:
     """Rows ready for Spark ML: kept columns, a feature vector and the label."""
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error").transform(
-        df.select(*keep, *[F.col(f).cast("double").alias(f) for f in FEATURES], label_column())
-    )
-    return assembled.select(*keep, "features", "label")
+    return feature_vectors(df, keep, label_column()).select(*keep, "features", "label")
 
 
 def predictions(model, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tagwatch.plans import common
 from tagwatch.schema import INGESTED_COLUMNS, MEASUREMENT
 from tagwatch.session import new_output_dir
 from tagwatch.sources import landing as L
+from tagwatch.sources.storage import matching
 from tagwatch.sources.tables import read_table
 
 STORE_COLUMNS = ["source", "reading_id", "trial_id", "file_name", "line_no", *MEASUREMENT]
@@ -25,11 +27,13 @@ def ingest_trial_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table.  Each run writes fresh folders, so a rerun after a
     stop stores the same rows again and never appends to a half-written run.
     """
-    lines = _lines(spark, tables_dir)
-    common.write_table(L.quarantined_lines(lines), "quarantined_lines")
-    return common.stored(L.ingested_readings(lines), "ingested_readings", partition_by=["room"]).select(
-        *INGESTED_COLUMNS
-    )
+    parsed = L.parsed_lines(_lines(spark, tables_dir), accepted_only=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        common.write_table(L.rejected_lines(parsed), "quarantined_lines")
+        stored = common.stored(L.typed_readings(parsed), "ingested_readings", partition_by=["room"])
+    finally:
+        parsed.unpersist()
+    return stored.select(*INGESTED_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,17 +88,23 @@ def merge_deliveries(store: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.select(*STORE_COLUMNS).unionByName(rows.select(*STORE_COLUMNS))
 
 
-def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge the latest delivered trial files into the readings store.
 
-    The store and each merge result are written as snapshots under one
-    store folder; the merge writes the next snapshot, so a reader of the
-    previous one is never disturbed and nothing is deleted.
+    ``store`` is the store's folder, by default a new one.  An empty store
+    begins with the readings log.  Each merge reads the latest complete
+    snapshot and writes the next, so a reader of the previous one is never
+    disturbed, a merge that failed is ignored and nothing is deleted.
     """
-    store_dir = new_output_dir(spark, "readings_store")
-    store_rows(spark, tables_dir).write.mode("errorifexists").parquet(f"{store_dir}/snapshot=0")
-    current = spark.read.parquet(f"{store_dir}/snapshot=0")
-    delivered = L.ingested_readings(_lines(spark, tables_dir))
-    merged = merge_deliveries(current, delivered)
-    merged.write.mode("errorifexists").parquet(f"{store_dir}/snapshot=1")
-    return spark.read.parquet(f"{store_dir}/snapshot=1").select(*STORE_COLUMNS)
+    store = store or new_output_dir(spark, "readings_store")
+    complete = [_snapshot_number(path) for path in matching(spark, f"{store}/snapshot=*/_SUCCESS")]
+    begun = [_snapshot_number(path) for path in matching(spark, f"{store}/snapshot=*")]
+    current = spark.read.parquet(f"{store}/snapshot={max(complete)}") if complete else store_rows(spark, tables_dir)
+    merged = merge_deliveries(current, L.ingested_readings(_lines(spark, tables_dir)))
+    target = f"{store}/snapshot={max(begun, default=-1) + 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select(*STORE_COLUMNS)
+
+
+def _snapshot_number(path: str) -> int:
+    return int(path.rpartition("/snapshot=")[2].removesuffix("/_SUCCESS"))

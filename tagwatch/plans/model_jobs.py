@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.operators import models
-from tagwatch.operators.features import ranges, apply_ranges
+from tagwatch.operators.recognition import fit_room_trees
 from tagwatch.plans import common, training
 from tagwatch.plans.requests import resolve_requests
-from tagwatch.schema import FEATURES, ROOMS
-from tagwatch.session import work_dir
+from tagwatch.schema import FEATURES
+from tagwatch.session import new_output_dir, work_dir
 from tagwatch.sources import readings as R
 from tagwatch.sources.tables import read_table
 
@@ -69,24 +69,10 @@ def predict_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     are persisted once and released after the table is written.
     """
     rr = common.room_readings(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    ex = R.examples(rr)
-    rng = ranges(ex, ["room"])
-    unlabelled = rr.where(F.col("activity").isNull() & _features_ok()).select("reading_id", "room", *FEATURES)
-    out = None
-    for room in ROOMS:
-        train_rows = apply_ranges(ex.where(F.col("room") == room).select("room", *FEATURES, "activity"), rng, ["room"])
-        train = models.model_input(train_rows, [])
-        if train.limit(1).count() == 0:
-            continue
-        model = models.decision_tree().fit(train)
-        target = apply_ranges(unlabelled.where(F.col("room") == room), rng, ["room"])
-        rows = models.model_input(target.withColumn("activity", F.lit(None).cast("int")), ["reading_id", "room"])
-        part = model.transform(rows).select("reading_id", "room", F.col("prediction").cast("int").alias("prediction"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        out = spark.createDataFrame([], "reading_id bigint, room int, prediction int")
     try:
-        return common.stored(out, "predicted_activity")
+        trees = fit_room_trees(R.examples(rr))
+        unlabelled = rr.where(F.col("activity").isNull() & _features_ok())
+        return common.stored(trees.recognise(unlabelled, ["reading_id", "room"]).where("prediction is not null"), "predicted_activity")
     finally:
         rr.unpersist()
 
@@ -148,6 +134,17 @@ def trial_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.trial_holdout_evaluation(spark, common.examples(spark, tables_dir))
 
 
+def tune_decision_tree(spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = (3, 5, 10),
+                       model_dir: str | None = None) -> DataFrame:
+    """Scores of room 1 trees of several depths on trials held out, and which depth is chosen.
+
+    The chosen tree, fitted on all room 1 examples, is saved with its scaling
+    ranges in the new folder ``model_dir``, by default one in the work folder.
+    """
+    model_dir = model_dir or new_output_dir(spark, "tuned_tree")
+    return training.tune_decision_tree(common.examples(spark, tables_dir), depths, model_dir)
+
+
 def evaluation_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four datasets with both methods: 24 rows of scores, stored as one table."""
     return common.stored(training.evaluation_grid(spark, common.examples(spark, tables_dir)), "evaluation_grid")

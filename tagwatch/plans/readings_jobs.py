@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagwatch.operators import profiles
+from tagwatch.operators import episodes, profiles
 from tagwatch.plans import common
+from tagwatch.session import new_output_dir
+from tagwatch.sources import files
 from tagwatch.sources import readings as R
 from tagwatch.sources.tables import read_table
 from tagwatch.schema import FEATURES
@@ -82,3 +85,21 @@ def consecutive_repeat_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room readings left out of the examples, counted per room and reason."""
     return R.exclusion_counts(common.room_readings(spark, tables_dir))
+
+
+def activity_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trial's unbroken runs of one activity, with start, end and the activity before."""
+    return episodes.activity_episodes(common.readings(spark, tables_dir))
+
+
+def publish_trial_files(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the examples as one headerless CSV file per trial in the new folder ``path``, and read them back.
+
+    Of trials that share a file name, the one uploaded last is published.
+    """
+    path = path or new_output_dir(spark, "trial_files")
+    catalog = common.trials(spark, tables_dir)
+    last = catalog.groupBy("file_name").agg(F.max(F.struct("uploaded_at", "trial_id"))["trial_id"].alias("trial_id"))
+    published = R.room_readings(common.readings(spark, tables_dir), catalog.join(last, ["trial_id", "file_name"]), ["file_name"])
+    files.write_trial_files(R.examples(published), path)
+    return files.read_published_files(spark, path)

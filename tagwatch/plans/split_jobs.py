@@ -59,35 +59,23 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test examples with an identical (features, activity) twin in training,
     for a split by reading and a split by trial.
 
-    Both split kinds flow through one plan: each example appears once per
-    kind with its side, training tuples are made distinct per kind and room
-    (so a repeated measurement never multiplies rows) and the test rows are
-    semi-joined to them.
+    Each example appears once per kind of split.  Per distinct measurement, one
+    partially aggregated pass counts the test rows and notes whether training
+    has it too, so a measurement that repeats very often is no hot key.
     """
-    ex = common.examples(spark, tables_dir)
-    tuple_cols = ["room", *FEATURES, "activity"]
+    measurement = ["room", *FEATURES, "activity"]
     kinds = F.array(
         F.struct(F.lit("reading").alias("split_by"), (unit_hash(1, "reading_id") < 0.8).alias("is_train")),
         F.struct(F.lit("trial").alias("split_by"), (unit_hash(1, "trial_id") < 0.8).alias("is_train")),
     )
-    both = ex.select(*tuple_cols, F.inline(kinds))
-    train = both.where(F.col("is_train")).select("split_by", *tuple_cols).distinct()
-    test = both.where(~F.col("is_train"))
-    flagged = test.join(train.withColumn("_twin", F.lit(True)), ["split_by", *tuple_cols], "left")
-    counts = flagged.groupBy("room", "split_by").agg(
-        F.count(F.lit(1)).alias("test_examples"), F.count("_twin").alias("leaked_examples")
-    )
-    grid = ex.select("room").distinct().withColumn("split_by", F.explode(F.array(F.lit("reading"), F.lit("trial"))))
-    out = grid.join(counts, ["room", "split_by"], "left").select(
-        "room",
-        "split_by",
-        F.coalesce("test_examples", F.lit(0)).cast("bigint").alias("test_examples"),
-        F.coalesce("leaked_examples", F.lit(0)).cast("bigint").alias("leaked_examples"),
-    )
-    return out.withColumn(
-        "leaked_share",
-        F.when(F.col("test_examples") > 0, F.col("leaked_examples") / F.col("test_examples")),
+    both = common.examples(spark, tables_dir).select(*measurement, F.inline(kinds))
+    tests = F.count(F.when(~F.col("is_train"), 1)).alias("tests")
+    distinct = both.groupBy("split_by", *measurement).agg(tests, F.bool_or("is_train").alias("in_training"))
+    out = distinct.groupBy("room", "split_by").agg(
+        F.sum("tests").alias("test_examples"),
+        F.sum(F.when(F.col("in_training"), F.col("tests")).otherwise(0)).alias("leaked_examples"),
     )
+    return out.withColumn("leaked_share", F.try_divide("leaked_examples", "test_examples"))
 
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str, seed: int = 12) -> DataFrame:

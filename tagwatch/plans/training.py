@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.operators import metrics, models
-from tagwatch.operators.balance import rebalance
 from tagwatch.functions.keyhash import unit_hash
+from tagwatch.functions.lines import with_parsed_line
+from tagwatch.operators.balance import rebalance
+from tagwatch.operators.recognition import fit_room_trees
 from tagwatch.plans import evaluation as E
 from tagwatch.schema import DATASETS, FEATURES, METHODS
 from tagwatch.session import work_dir
+from tagwatch.sources.files import read_landed_lines
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +172,51 @@ def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dat
     return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
 
 
+def tune_decision_tree(examples: DataFrame, depths: tuple[int, ...], model_dir: str) -> DataFrame:
+    """Choose a room 1 tree's depth by cross-validation over whole trials, then save the chosen tree.
+
+    max_depth, folds, accuracy, f1, chosen: the highest f1, of equal ones the
+    smallest depth.  Candidates are scored as in ``trial_grouped_cross_validation``;
+    the chosen tree is fitted on all examples.
+    """
+    spark = examples.sparkSession
+    rows = examples.where(F.col("room") == 1).select("trial_id", "reading_id", "room", *FEATURES, "activity")
+    data = prepare(rows, ["trial_id"])
+    try:
+        run = make_run("depth", data, "-cv", "train")
+        confusion = E.score_runs(spark, [run], {str(depth): models.decision_tree(depth) for depth in depths})
+        scores = E.mean_run_scores(confusion).select(F.col("model").cast("int").alias("max_depth"), "folds", "accuracy", "f1").collect()
+        chosen = min(scores, key=lambda row: (-row["f1"], row["max_depth"]), default=None)
+        if chosen:
+            fit_room_trees(data, models.decision_tree(chosen["max_depth"])).save(model_dir)
+            log.info("tree of depth %d saved in %s", chosen["max_depth"], model_dir)
+        return spark.createDataFrame([(*row, row == chosen) for row in scores], "max_depth int, folds int, accuracy double, f1 double, chosen boolean")
+    finally:
+        data.unpersist()
+
+
+def evaluate_trial_folder(spark: SparkSession, folder: str, scaling: str = "per_split") -> DataFrame:
+    """The whole evaluation on a folder of headerless trial files, of any names.
+
+    model, examples (valid lines), bad_lines (all others), test_examples,
+    accuracy, f1.  About a fifth of the examples are tested, chosen by a hash
+    of file name and line number.  A folder without valid lines gives no rows.
+    """
+    E.check_scaling(scaling)
+    parsed = with_parsed_line(read_landed_lines(spark, folder))
+    number = F.xxhash64("file_name", "line_no").alias("reading_id")
+    lines = E.persist(parsed.select(number, "file_name", "line_no", "reason", *FEATURES, "activity"))
+    try:
+        rows, examples = lines.agg(F.count(F.lit(1)), F.count(F.when(F.col("reason").isNull(), 1))).first()
+        log.info("%s: %d rows read, %d of them examples", folder, rows, examples)
+        data = prepare(lines.where(F.col("reason").isNull()).drop("reason"), ["file_name", "line_no"])
+    finally:
+        lines.unpersist()
+    scores = E.run_scores(evaluate(spark, [make_run(folder, data, "-ho", scaling)]))
+    counts = F.lit(examples).cast("bigint").alias("examples"), F.lit(rows - examples).cast("bigint").alias("bad_lines")
+    return scores.select("model", *counts, "test_examples", "accuracy", "f1")
+
+
 def trial_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
                              scaling: str = "train") -> DataFrame:
     """Holdout with whole trials held out: a trial is tested when u(1, trial_id) >= 0.8.

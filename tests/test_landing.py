@@ -139,3 +139,13 @@ def test_plain_csv_scan_of_trial_files(spark, small_dir):
     doubles = read_trial_csv(spark, folder, all_double=True)
     assert all(t == "double" for c, t in doubles.dtypes if c != "file_name")
     assert doubles.where("file_name = 'notes_1.txt'").count() == 1
+
+
+def test_merging_again_leaves_the_store_unchanged(spark, small_dir):
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "readings")
+    first = landing_jobs.upsert_readings(spark, small_dir, store)
+    # A made-up folder left behind by a merge that failed.
+    os.mkdir(f"{store}/snapshot=1")
+    again = landing_jobs.upsert_readings(spark, small_dir, store)
+    assert again.inputFiles()[0] != first.inputFiles()[0]
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

@@ -8,10 +8,13 @@ consistency between reports) rather than fixed numbers.
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagwatch.operators.recognition import load_room_trees
 from tagwatch.plans import evaluation, feature_jobs, model_jobs
 
 
@@ -117,3 +120,13 @@ def test_trial_holdout_tests_whole_trials(spark, small_dir):
         return
     assert {r["model"] for r in rows} == {"lr", "mlp", "dtree"}
     assert all(r["test_examples"] == n_test and 0 <= r["accuracy"] <= 1 and 0 <= r["f1"] <= 1 for r in rows)
+
+
+def test_tuned_tree_is_the_best_and_saved(spark, small_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="tuned-"), "tree")
+    rows = model_jobs.tune_decision_tree(spark, small_dir, depths=(1, 4), model_dir=path).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert [r["max_depth"] for r in chosen] == [min((-r["f1"], r["max_depth"]) for r in rows)[1]]
+    saved = load_room_trees(spark, path)
+    assert list(saved.trees) == [1] and saved.trees[1].depth <= chosen[0]["max_depth"]
+    assert saved.ranges.count() == 1
