@@ -74,10 +74,15 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     answers = records.where("type in ('response', 'revisit')").select(
         F.col("record_id").alias("capture_id"), F.struct("record_id", "type", "uri", "payload_digest", "payload_bytes", "payload", "refers_to").alias("response")
     )
-    requests = records.where("type = 'request'").dropDuplicates(["concurrent_to"]).select(F.col("concurrent_to").alias("capture_id"), F.struct("record_id", "uri").alias("request"))
-    metadata = records.where("type = 'metadata'").dropDuplicates(["concurrent_to"]).select(F.col("concurrent_to").alias("capture_id"), "page_id", F.struct("record_id").alias("metadata"))
-    captures = answers.join(requests, "capture_id", "full").join(metadata, "capture_id", "full")
-    pages = metadata.select(F.col("capture_id").alias("first"), F.col("page_id").alias("refers_to_page"))
+    # What was recorded with a response is gathered in one pass over the archives; a record that names none is on its own.
+    is_request, is_metadata = F.col("type") == "request", F.col("type") == "metadata"
+    others = records.where(is_request | is_metadata).groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+        F.first(F.when(is_request, F.struct("record_id", "uri")), ignorenulls=True).alias("request"),
+        F.first(F.when(is_metadata, F.struct("record_id")), ignorenulls=True).alias("metadata"),
+        F.first(F.when(is_metadata, F.col("page_id")), ignorenulls=True).alias("page_id"),
+    )
+    captures = answers.join(others, "capture_id", "full")
+    pages = others.select(F.col("capture_id").alias("first"), F.col("page_id").alias("refers_to_page"))
     return captures.join(pages, F.col("response.refers_to") == F.col("first"), "left").drop("first")
 
 
