@@ -1,9 +1,13 @@
 """Toxicity from document labels by multiple-instance learning.
 
 Only whole documents are labelled, but a few sentences make them toxic.  Each
-sentence gets a probability; a document is toxic unless all of its sentences
+sentence with a cue gets a probability; a document is toxic unless all of these
 are clean (noisy-or).  Training on document labels alone teaches the sentence
 scores, which then say where a document offends.
+
+Length alone is no evidence: a sentence without a cue adds nothing, and
+sentences with the same cues count once.  Toxic labels that no cue explains are
+put down to a chance per document, which only training knows.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ PREFIXES = (3, 4, 5)
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds of a sentence: ``bias`` and the weights of its words and of their beginnings (``xyz*``)."""
+    """Log-odds of a sentence with a cue: ``bias`` and the weights of its words and of their beginnings (``xyz*``)."""
 
     bias: float
     weights: dict[str, float]
@@ -59,7 +63,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_c
     # So many standard deviations are more than the largest of that many chance excesses.
     by_chance = math.sqrt(2 * math.log(max(found.count(), 2)))
     known = [row["cue"] for row in found.where(F.col("excess") > by_chance).orderBy(F.desc("excess"), "cue").limit(max_cues).collect()]
-    values = _climb(sample.mapInArrow(_find_cues(known), "toxic int, plain int, cues array<array<int>>").toArrow(), len(known))
+    values = _climb(sample.mapInArrow(_find_cues(known), "toxic int, cues array<array<int>>").toArrow(), len(known))
     return SentenceModel(float(values[-1]), {cue: float(value) for cue, value in zip(known, values) if abs(value) > 0.01})
 
 
@@ -77,45 +81,47 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find_cues(known: list[str]):
-    """Per document the numbers of the known cues in each sentence, and how many sentences have none."""
+    """Per document the different sets of known cues that its sentences have."""
     number = {cue: i for i, cue in enumerate(known)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            plain, found = [], []
+            found = []
             for text in batch["text"].to_pylist():
-                sentences = [[number[cue] for word in set(WORD.findall(s)) for cue in cues(word) if cue in number] for s in SENTENCE.findall((text or "").lower())]
-                found.append([s for s in sentences if s])
-                plain.append(len(sentences) - len(found[-1]))
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(plain, pa.int32()), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["toxic", "plain", "cues"])
+                sentences = (sorted(number[cue] for word in set(WORD.findall(s)) for cue in cues(word) if cue in number) for s in SENTENCE.findall((text or "").lower()))
+                found.append(sorted({tuple(s) for s in sentences if s}))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.list_(pa.int32())))], ["toxic", "cues"])
 
     return run
 
 
 def _climb(documents: pa.Table, n_cues: int, steps: int = 300) -> np.ndarray:
-    """Weights of the cues, then the bias: Adam climbs the likelihood of the labels under noisy-or."""
-    toxic, plain = documents["toxic"].to_numpy(), documents["plain"].to_numpy()
+    """Weights of the cues, then the bias: Adam climbs the likelihood of the labels under noisy-or.
+
+    The last of ``values`` is the log-odds that a document is toxic for a reason without a cue.
+    """
+    toxic = documents["toxic"].to_numpy()
     sentences = documents["cues"].combine_chunks()
     document_of = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
     sentences = sentences.flatten()
     sentence_of = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
     cue_of = sentences.flatten().to_numpy()
-    values = np.zeros(n_cues + 1)
-    values[-1] = -6.0
+    values = np.zeros(n_cues + 2)
+    values[-2:] = -6.0
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        bias = values[-1]
+        bias, leak = values[-2:]
         odds = bias + np.bincount(sentence_of, values[cue_of], len(sentences))
-        clean = np.bincount(document_of, np.logaddexp(0, odds), len(toxic)) + plain * np.logaddexp(0, bias)
+        clean = np.bincount(document_of, np.logaddexp(0, odds), len(toxic)) + np.logaddexp(0, leak)
         slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-6, 50)), 1.0)
         of_sentence = slope[document_of] / (1 + np.exp(-odds))
-        of_bias = of_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-bias))
-        gradient = np.append(np.bincount(cue_of, of_sentence[sentence_of], n_cues), of_bias) / len(toxic)
-        gradient[:-1] += 1e-5 * np.sign(values[:-1])
+        of_leak = slope.sum() / (1 + np.exp(-leak))
+        gradient = np.append(np.bincount(cue_of, of_sentence[sentence_of], n_cues), [of_sentence.sum(), of_leak]) / len(toxic)
+        gradient[:-2] += 1e-5 * np.sign(values[:-2])
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         values -= 0.1 * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    return values
+    return values[:-1]
 
 
 def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
@@ -124,7 +130,8 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
     ``score`` is the probability that some sentence is toxic and ``predicted``
     is 1 from 0.5 on.  ``offending`` lists the sentences of a toxic document
     that are themselves toxic, or else its worst one: start and length in
-    characters, and score.  An empty or null text scores 0.  Repeated rows are
+    characters, and score.  An empty or null text, like
+    any other without cues, scores 0.  Repeated rows are
     scored alike; other columns are ignored.
     """
     schema = "doc_id long, score double, predicted int, offending array<struct<start: int, length: int, score: double>>"
@@ -162,13 +169,20 @@ def drop_toxic(docs: DataFrame, model: SentenceModel) -> DataFrame:
 
 
 def _sentence_odds(model: SentenceModel):
-    """A function from a lower-case text to the log-odds of its sentences."""
+    """A function from a lower-case text to the log-odds of its sentences, minus infinity for those without a cue."""
     weight = _Weights(model.weights).__getitem__
-    return lambda text: [model.bias + sum(map(weight, set(WORD.findall(s)))) for s in SENTENCE.findall(text)]
+
+    def run(text: str) -> list[float]:
+        # Added up in order, the same weights always have the same sum.
+        found = (sorted(filter(None, map(weight, set(WORD.findall(s))))) for s in SENTENCE.findall(text))
+        return [model.bias + sum(weights) if weights else -math.inf for weights in found]
+
+    return run
 
 
 def _noisy_or(odds: list[float]) -> float:
-    return -math.expm1(-float(np.logaddexp(0, odds).sum())) if odds else 0.0
+    """The probability that some sentence is toxic; equal log-odds, as of equal cues, count once."""
+    return -math.expm1(-float(np.logaddexp(0, sorted(set(odds))).sum())) if odds else 0.0
 
 
 def _score(model: SentenceModel):

@@ -41,3 +41,14 @@ def test_odd_rows_and_missing_labels(spark):
     found = toxicity.score(docs, toxicity.train(docs, labels)).collect()
     assert len(found) == len(ODD) and all(0 <= r.score < 0.5 and r.predicted == 0 for r in found)
     assert toxicity.score(documents(spark, []), toxicity.SentenceModel(-6.0, {})).count() == 0
+
+
+def test_length_alone_is_not_toxic(spark):
+    """One clean document in twenty is labelled toxic, so that no cue explains those labels."""
+    rows, labels = corpus(2, 600)
+    labels = {i: 1 if i % 20 == 0 else toxic for i, toxic in labels.items()}
+    model = toxicity.train(documents(spark, rows), spark.createDataFrame(list(labels.items()), "doc_id long, toxic int"))
+    long_text = ". ".join(prose(i, 8) for i in range(100_000))
+    docs = documents(spark, [(1, long_text), (2, f"{long_text}. you are a {BAD[0]}")])
+    assert {r.doc_id: r.predicted for r in toxicity.score(docs, model).collect()} == {1: 0, 2: 1}
+    assert [r.doc_id for r in toxicity.drop_toxic(docs, model).collect()] == [1]
