@@ -24,8 +24,9 @@ from tagwatch.llm.tokens import default_vocabulary, token_ids
 def fill_sequences(docs: DataFrame, length: int = 2048, end: int = 0, vocabulary: str | None = None, with_ids: bool = False) -> DataFrame:
     """The place of every piece of every document in sequences of ``length`` tokens.
 
-    A document is its text's token ids and the id ``end``.  Only documents
-    longer than a sequence are cut, so that all pieces but the first are full.
+    A document is its text's token ids and the id ``end``; ``<|endoftext|>`` in
+    a text is the vocabulary's token of that name.  Only documents longer than
+    a sequence are cut, so that all pieces but the first are full.
     Returns one row per piece: doc_id, piece, start (the document's ids before
     it), length, ids_crc32 (of the ids as little-endian 32-bit numbers),
     sequence_id, offset, and with ``with_ids`` the ids in that form.  A null text
@@ -103,7 +104,7 @@ def _cut(length: int, end: int, vocabulary: str, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"], vocabulary, end)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"], vocabulary, end, marks=True)):
                 first = (len(ids) - 1) % length + 1
                 for piece, start in enumerate([0, *range(first, len(ids), length)]):
                     part = ids[start : start + length if piece else first].tobytes()
