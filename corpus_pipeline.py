@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
-    return sequence_filling.fill_sequences(docs)
+    """Every piece of every document: its token ids and their place in training sequences."""
+    return sequence_filling.fill_sequences(docs, with_ids=True)
 
 
 STAGES = [
