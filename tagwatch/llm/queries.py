@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.llm import exact_duplicates, importance_sampling, near_duplicates, sequence_filling, source_mixing, token_matrices, toxicity, web_archive
+from tagwatch.llm import centroid_clustering, decontamination, exact_duplicates, importance_sampling, lexical_search, near_duplicates, sequence_filling, source_mixing, token_matrices, toxicity, web_archive
 from tagwatch.session import new_output_dir
 from tagwatch.sources.tables import read_table
 
@@ -67,3 +67,27 @@ def resample_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     good = labels.where("quality = 1").select("doc_id")
     return importance_sampling.resample(read_table(spark, tables_dir, "documents"), good, share if share is not None else 1.0)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole embedding, with a digest of the cluster's centroid."""
+    found = centroid_clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with how much of it repeats benchmark items, and which."""
+    found = decontamination.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    items = F.array_distinct("passages.item_id")
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort(items.cast("array<string>"))), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "passages",
+    )
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
