@@ -1,16 +1,13 @@
-"""Loading the stored tables a job needs, and writing job outputs."""
+"""Loading the stored tables a job needs."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tagwatch.session import new_output_dir
 from tagwatch.sources import readings as R
-from tagwatch.sources.tables import read_table
+from tagwatch.sources.tables import read_table, stored, write_table
 
-log = logging.getLogger(__name__)
+__all__ = ["examples", "read_table", "readings", "room_readings", "stored", "trials", "write_table"]
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,20 +26,3 @@ def room_readings(spark: SparkSession, tables_dir: str, extra: list[str] | None
 def examples(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Deduplicated examples of rooms 1 and 2 (label 1 to 4, eight valid features)."""
     return R.examples(room_readings(spark, tables_dir, extra))
-
-
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to a fresh folder under the work folder; returns the path."""
-    path = new_output_dir(df.sparkSession, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    log.info("%s written to %s", name, path)
-    return path
-
-
-def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a table and return the table read back, columns in the same order."""
-    path = write_table(df, name, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

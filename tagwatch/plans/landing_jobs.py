@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwatch.operators import asof
 from tagwatch.plans import common
 from tagwatch.schema import INGESTED_COLUMNS, MEASUREMENT
 from tagwatch.session import new_output_dir
@@ -106,5 +107,10 @@ def upsert_readings(spark: SparkSession, tables_dir: str, store: str | None = No
     return spark.read.parquet(target).select(*STORE_COLUMNS)
 
 
+def match_lines_to_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line of the latest deliveries with its file's stored reading current at its time."""
+    return asof.match_lines_to_stored(L.ingested_readings(_lines(spark, tables_dir)), store_rows(spark, tables_dir))
+
+
 def _snapshot_number(path: str) -> int:
     return int(path.rpartition("/snapshot=")[2].removesuffix("/_SUCCESS"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.operators import episodes, profiles
+from tagwatch.operators import episodes, movement, overlaps, profiles, smoothing
 from tagwatch.plans import common
 from tagwatch.session import new_output_dir
 from tagwatch.sources import files
@@ -103,3 +103,18 @@ def publish_trial_files(spark: SparkSession, tables_dir: str, path: str | None =
     published = R.room_readings(common.readings(spark, tables_dir), catalog.join(last, ["trial_id", "file_name"]), ["file_name"])
     files.write_trial_files(R.examples(published), path)
     return files.read_published_files(spark, path)
+
+
+def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and energy of the accelerations in the five seconds up to each reading."""
+    return movement.window_features(common.readings(spark, tables_dir))
+
+
+def smooth_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's activity in the likeliest steady sequence of its trial."""
+    return smoothing.smooth_activities(common.readings(spark, tables_dir))
+
+
+def overlapping_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trials that ran at the same time with one subject or in one room."""
+    return overlaps.overlapping_recordings(overlaps.recording_spans(common.readings(spark, tables_dir), common.trials(spark, tables_dir)))

@@ -41,6 +41,13 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
+def _same(a, b) -> bool:
+    """Equal, or rounded to neighbouring values."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=0, abs_tol=1.1e-9)
+    return a == b
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     cols = spark_df.columns
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
@@ -51,4 +58,4 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     got_sorted = sorted(got, key=_key)
     want_sorted = sorted(want, key=_key)
     for g, w in zip(got_sorted, want_sorted):
-        assert g == w, f"first difference:\n got  {g}\n want {w}"
+        assert all(map(_same, g, w)), f"first difference:\n got  {g}\n want {w}"
