@@ -36,7 +36,7 @@ from tagwatch.schema import FEATURES, SCALINGS
 log = logging.getLogger(__name__)
 
 #: A classifier is fitted on at most so many of its training rows.
-FIT_ROWS = 10_000
+FIT_ROWS = 4_000
 
 CONFUSION_SCHEMA = "run string, model string, round int, activity int, prediction int, examples bigint"
 
@@ -133,7 +133,8 @@ def _fit_and_confuse(run_name: str, model_name: str, estimator, rnd: int, train,
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    return max(2, min(8, spark.sparkContext.defaultParallelism))
+    """Fits at a time: each is a chain of short jobs, so two keep one core busy."""
+    return max(2, min(8, 2 * spark.sparkContext.defaultParallelism))
 
 
 def score_runs(spark: SparkSession, runs: list[Run], estimators: dict | None = None,

@@ -1,4 +1,8 @@
-"""Jobs that train the classifiers and report their scores."""
+"""Jobs that train the classifiers and report their scores.
+
+``fitting`` chooses the classifiers and how many rows they learn from; see
+``tagwatch.plans.training``.
+"""
 
 from __future__ import annotations
 
@@ -85,53 +89,53 @@ def _features_ok():
     return cond
 
 
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, tables_dir: str, **fitting) -> DataFrame:
     """Three models per room on one holdout pair (training-range scaling)."""
-    return training.compare_models(spark, common.examples(spark, tables_dir))
+    return training.compare_models(spark, common.examples(spark, tables_dir), **fitting)
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
-                       scaling: str = "per_split") -> DataFrame:
+                       scaling: str = "per_split", **fitting) -> DataFrame:
     """The holdout run: model, test_examples, accuracy, f1."""
     training.check_run(dataset, scaling)
-    return training.holdout_evaluation(spark, common.examples(spark, tables_dir), dataset, scaling)
+    return training.holdout_evaluation(spark, common.examples(spark, tables_dir), dataset, scaling, **fitting)
 
 
 def cross_validation(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
-                     scaling: str = "per_split") -> DataFrame:
+                     scaling: str = "per_split", **fitting) -> DataFrame:
     """The 10-fold run: model, folds, mean accuracy, mean f1."""
     training.check_run(dataset, scaling)
-    return training.cross_validation(spark, common.examples(spark, tables_dir), dataset, scaling)
+    return training.cross_validation(spark, common.examples(spark, tables_dir), dataset, scaling, **fitting)
 
 
 def fold_scores(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
-                scaling: str = "per_split") -> DataFrame:
+                scaling: str = "per_split", **fitting) -> DataFrame:
     """Per-fold scores of the 10-fold run."""
     training.check_run(dataset, scaling)
-    return training.fold_scores(spark, common.examples(spark, tables_dir), dataset, scaling)
+    return training.fold_scores(spark, common.examples(spark, tables_dir), dataset, scaling, **fitting)
 
 
 def holdout_class_report(spark: SparkSession, tables_dir: str, dataset: str = "-s1",
-                         scaling: str = "per_split") -> DataFrame:
+                         scaling: str = "per_split", **fitting) -> DataFrame:
     """Per-class precision, recall and F1 of each model in the holdout run."""
     training.check_run(dataset, scaling)
-    return training.holdout_class_report(spark, common.examples(spark, tables_dir), dataset, scaling)
+    return training.holdout_class_report(spark, common.examples(spark, tables_dir), dataset, scaling, **fitting)
 
 
-def balanced_holdout_evaluation(spark: SparkSession, tables_dir: str, dataset: str = "-s2b") -> DataFrame:
+def balanced_holdout_evaluation(spark: SparkSession, tables_dir: str, dataset: str = "-s2b", **fitting) -> DataFrame:
     """Holdout on rebalanced room 2, with the share of leaked test rows."""
     training.check_dataset(dataset)
-    return training.balanced_holdout_evaluation(spark, common.examples(spark, tables_dir), dataset)
+    return training.balanced_holdout_evaluation(spark, common.examples(spark, tables_dir), dataset, **fitting)
 
 
-def trial_grouped_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trial_grouped_cross_validation(spark: SparkSession, tables_dir: str, **fitting) -> DataFrame:
     """Cross-validation on room 1 with whole trials held out."""
-    return training.trial_grouped_cross_validation(spark, common.examples(spark, tables_dir))
+    return training.trial_grouped_cross_validation(spark, common.examples(spark, tables_dir), **fitting)
 
 
-def trial_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trial_holdout_evaluation(spark: SparkSession, tables_dir: str, **fitting) -> DataFrame:
     """Holdout on room 1 with whole trials held out, scaled by training ranges."""
-    return training.trial_holdout_evaluation(spark, common.examples(spark, tables_dir))
+    return training.trial_holdout_evaluation(spark, common.examples(spark, tables_dir), **fitting)
 
 
 def tune_decision_tree(spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = (3, 5, 10),
@@ -145,9 +149,12 @@ def tune_decision_tree(spark: SparkSession, tables_dir: str, depths: tuple[int,
     return training.tune_decision_tree(common.examples(spark, tables_dir), depths, model_dir)
 
 
-def evaluation_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluation_grid(spark: SparkSession, tables_dir: str, **fitting) -> DataFrame:
     """All four datasets with both methods: 24 rows of scores, stored as one table."""
-    return common.stored(training.evaluation_grid(spark, common.examples(spark, tables_dir)), "evaluation_grid")
+    grid = training.evaluation_grid(spark, common.examples(spark, tables_dir), **fitting)
+    stored = common.stored(grid, "evaluation_grid")
+    stored.rows_read = grid.rows_read
+    return stored
 
 
 def resolve_eval_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +162,7 @@ def resolve_eval_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_requests(read_table(spark, tables_dir, "eval_requests"))
 
 
-def run_eval_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_eval_requests(spark: SparkSession, tables_dir: str, **fitting) -> DataFrame:
     """Scores of every valid request, from one run per distinct (dataset, method).
 
     Invalid requests are rejected before any training; the distinct valid
@@ -168,6 +175,6 @@ def run_eval_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not combos:
         empty = "request_id bigint, dataset string, method string, model string, accuracy double, f1 double"
         return spark.createDataFrame([], empty)
-    grid = training.evaluation_grid(spark, common.examples(spark, tables_dir), combos)
+    grid = training.evaluation_grid(spark, common.examples(spark, tables_dir), combos, **fitting)
     out = valid.select("request_id", "dataset", "method").join(grid, ["dataset", "method"], "inner")
     return common.stored(out.select("request_id", "dataset", "method", "model", "accuracy", "f1"), "request_scores")

@@ -5,6 +5,11 @@ rebalanced to N rows per class (``-s1b``, ``-s2b``).  Holdout sends a row to
 the test side when u(1, key) >= 0.8; cross-validation puts it in fold
 floor(u(1, key) * 10).  The key is reading_id, or (reading_id, copy) for a
 rebalanced dataset, whose copies of one example may land on both sides.
+
+Workflows take ``estimators`` (name to Spark ML estimator, by default the three
+classifiers), ``fit_rows`` and ``parallelism`` as ``evaluation.score_runs`` does.
+The table that each returns says in its attribute ``rows_read`` how many rows
+every run evaluated.
 """
 
 from __future__ import annotations
@@ -93,14 +98,22 @@ def _release(runs: list[E.Run]) -> None:
         r.data.unpersist()
 
 
-def evaluate(spark: SparkSession, runs: list[E.Run], parallelism: int | None = None) -> DataFrame:
+def evaluate(spark: SparkSession, runs: list[E.Run], **fitting) -> DataFrame:
     """Confusion cells of all runs; releases the persisted run data afterwards."""
     try:
-        for r in runs:
-            log.info("%s: %d rows read", r.name, r.data.count())
-        return E.score_runs(spark, runs, parallelism=parallelism)
+        confusion = E.score_runs(spark, runs, **fitting)
     finally:
         _release(runs)
+    confusion.rows_read = {run.name: sum(part["n"] for part in run.stats.values()) for run in runs}
+    for name, rows in confusion.rows_read.items():
+        log.info("%s: %d rows read", name, rows)
+    return confusion
+
+
+def _report(scores: DataFrame, confusion: DataFrame) -> DataFrame:
+    """``scores`` with the numbers of rows behind them."""
+    scores.rows_read = confusion.rows_read
+    return scores
 
 
 def _single_run(examples: DataFrame, dataset: str, method: str, scaling: str) -> E.Run:
@@ -111,41 +124,41 @@ def _single_run(examples: DataFrame, dataset: str, method: str, scaling: str) ->
 
 
 def holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                       scaling: str = "per_split") -> DataFrame:
+                       scaling: str = "per_split", **fitting) -> DataFrame:
     """model, test_examples, accuracy, f1 of the three models on an 80/20 holdout."""
     run = _single_run(examples, dataset, "-ho", scaling)
-    conf = evaluate(spark, [run])
-    return E.run_scores(conf).select("model", "test_examples", "accuracy", "f1")
+    conf = evaluate(spark, [run], **fitting)
+    return _report(E.run_scores(conf).select("model", "test_examples", "accuracy", "f1"), conf)
 
 
 def holdout_class_report(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                         scaling: str = "per_split") -> DataFrame:
+                         scaling: str = "per_split", **fitting) -> DataFrame:
     """Per model and activity 1 to 4: true and predicted rows, precision, recall, f1."""
     run = _single_run(examples, dataset, "-ho", scaling)
-    conf = evaluate(spark, [run])
-    return metrics.per_class(conf, ["model"])
+    conf = evaluate(spark, [run], **fitting)
+    return _report(metrics.per_class(conf, ["model"]), conf)
 
 
-def cross_validation_confusion(spark: SparkSession, examples: DataFrame, dataset: str, scaling: str) -> DataFrame:
-    return evaluate(spark, [_single_run(examples, dataset, "-cv", scaling)])
+def cross_validation_confusion(spark: SparkSession, examples: DataFrame, dataset: str, scaling: str, **fitting) -> DataFrame:
+    return evaluate(spark, [_single_run(examples, dataset, "-cv", scaling)], **fitting)
 
 
 def cross_validation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                     scaling: str = "per_split") -> DataFrame:
+                     scaling: str = "per_split", **fitting) -> DataFrame:
     """model, folds, accuracy, f1: plain means over the non-empty folds."""
-    conf = cross_validation_confusion(spark, examples, dataset, scaling)
-    return E.mean_run_scores(conf).select("model", "folds", "accuracy", "f1")
+    conf = cross_validation_confusion(spark, examples, dataset, scaling, **fitting)
+    return _report(E.mean_run_scores(conf).select("model", "folds", "accuracy", "f1"), conf)
 
 
 def fold_scores(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                scaling: str = "per_split") -> DataFrame:
+                scaling: str = "per_split", **fitting) -> DataFrame:
     """model, fold, test_examples, accuracy, f1 for every non-empty fold."""
-    conf = cross_validation_confusion(spark, examples, dataset, scaling)
-    return E.run_scores(conf).select("model", F.col("round").alias("fold"), "test_examples", "accuracy", "f1")
+    conf = cross_validation_confusion(spark, examples, dataset, scaling, **fitting)
+    return _report(E.run_scores(conf).select("model", F.col("round").alias("fold"), "test_examples", "accuracy", "f1"), conf)
 
 
 def balanced_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s2b",
-                                scaling: str = "per_split") -> DataFrame:
+                                scaling: str = "per_split", **fitting) -> DataFrame:
     """Holdout on a rebalanced room, split on (reading_id, copy), with the share of
     test rows whose example also has a copy in training."""
     run = _single_run(examples, dataset, "-ho", scaling)
@@ -153,23 +166,23 @@ def balanced_holdout_evaluation(spark: SparkSession, examples: DataFrame, datase
     test = run.data.where(F.col(HOLDOUT) == 1)
     leak = test.join(train_ids, "reading_id", "left_semi").count()
     n_test = test.count()
-    conf = evaluate(spark, [run])
+    conf = evaluate(spark, [run], **fitting)
     share = float(leak) / n_test if n_test else None
-    return E.run_scores(conf).select(
+    return _report(E.run_scores(conf).select(
         "model", "test_examples", "accuracy", "f1", F.lit(share).cast("double").alias("leaked_share")
-    )
+    ), conf)
 
 
 def trial_grouped_cross_validation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                                   scaling: str = "train") -> DataFrame:
+                                   scaling: str = "train", **fitting) -> DataFrame:
     """Cross-validation with folds of whole trials, fold = floor(u(1, trial_id) * 10)."""
     check_dataset(dataset)
     E.check_scaling(scaling)
     room = DATASETS[dataset][0]
     rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
     run = make_run(dataset, prepare(rows, ["trial_id"]), "-cv", scaling)
-    conf = evaluate(spark, [run])
-    return E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1")
+    conf = evaluate(spark, [run], **fitting)
+    return _report(E.mean_run_scores(conf).select("model", "folds", "test_examples", "accuracy", "f1"), conf)
 
 
 def tune_decision_tree(examples: DataFrame, depths: tuple[int, ...], model_dir: str) -> DataFrame:
@@ -195,7 +208,7 @@ def tune_decision_tree(examples: DataFrame, depths: tuple[int, ...], model_dir:
         data.unpersist()
 
 
-def evaluate_trial_folder(spark: SparkSession, folder: str, scaling: str = "per_split") -> DataFrame:
+def evaluate_trial_folder(spark: SparkSession, folder: str, scaling: str = "per_split", **fitting) -> DataFrame:
     """The whole evaluation on a folder of headerless trial files, of any names.
 
     model, examples (valid lines), bad_lines (all others), test_examples,
@@ -212,13 +225,13 @@ def evaluate_trial_folder(spark: SparkSession, folder: str, scaling: str = "per_
         data = prepare(lines.where(F.col("reason").isNull()).drop("reason"), ["file_name", "line_no"])
     finally:
         lines.unpersist()
-    scores = E.run_scores(evaluate(spark, [make_run(folder, data, "-ho", scaling)]))
+    conf = evaluate(spark, [make_run(folder, data, "-ho", scaling)], **fitting)
     counts = F.lit(examples).cast("bigint").alias("examples"), F.lit(rows - examples).cast("bigint").alias("bad_lines")
-    return scores.select("model", *counts, "test_examples", "accuracy", "f1")
+    return _report(E.run_scores(conf).select("model", *counts, "test_examples", "accuracy", "f1"), conf)
 
 
 def trial_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset: str = "-s1",
-                             scaling: str = "train") -> DataFrame:
+                             scaling: str = "train", **fitting) -> DataFrame:
     """Holdout with whole trials held out: a trial is tested when u(1, trial_id) >= 0.8.
 
     model, test_examples, accuracy, f1.  Only recorded datasets have trials
@@ -231,12 +244,12 @@ def trial_holdout_evaluation(spark: SparkSession, examples: DataFrame, dataset:
         raise ValueError("a split by trial needs a recorded dataset (-s1 or -s2)")
     rows = examples.where(F.col("room") == room).select("trial_id", "reading_id", "room", *FEATURES, "activity")
     run = make_run(dataset, prepare(rows, ["trial_id"]), "-ho", scaling)
-    conf = evaluate(spark, [run])
-    return E.run_scores(conf).select("model", "test_examples", "accuracy", "f1")
+    conf = evaluate(spark, [run], **fitting)
+    return _report(E.run_scores(conf).select("model", "test_examples", "accuracy", "f1"), conf)
 
 
 def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple[str, str]] | None = None,
-                    scaling: str = "per_split") -> DataFrame:
+                    scaling: str = "per_split", **fitting) -> DataFrame:
     """Every (dataset, method) with the three models: dataset, method, model, accuracy, f1.
 
     The examples are persisted once and every dataset derives from them; all
@@ -254,12 +267,11 @@ def evaluation_grid(spark: SparkSession, examples: DataFrame, combos: list[tuple
         runs = [make_run(f"{d} {m}", prepared[d], m, scaling) for d, m in combos]
     finally:
         base.unpersist()
-    conf = evaluate(spark, runs)
+    conf = evaluate(spark, runs, **fitting)
     means = E.mean_run_scores(conf)
     parts = F.split(F.col("run"), " ")
-    return means.select(
-        parts.getItem(0).alias("dataset"), parts.getItem(1).alias("method"), "model", "accuracy", "f1"
-    )
+    grid = means.select(parts.getItem(0).alias("dataset"), parts.getItem(1).alias("method"), "model", "accuracy", "f1")
+    return _report(grid, conf)
 
 
 def holdout_predictions(spark: SparkSession, examples: DataFrame, estimator, room: int = 1):
@@ -304,7 +316,7 @@ def holdout_models(spark: SparkSession, examples: DataFrame, estimators: dict, r
         data.unpersist()
 
 
-def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train") -> DataFrame:
+def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "train", **fitting) -> DataFrame:
     """Per room 1 and 2: room, model, test_examples, accuracy, f1 on the holdout split."""
     base = E.persist(examples.select("reading_id", "room", *FEATURES, "activity"))
     try:
@@ -314,7 +326,7 @@ def compare_models(spark: SparkSession, examples: DataFrame, scaling: str = "tra
         ]
     finally:
         base.unpersist()
-    conf = evaluate(spark, runs)
-    return E.run_scores(conf).select(
+    conf = evaluate(spark, runs, **fitting)
+    return _report(E.run_scores(conf).select(
         F.col("run").cast("int").alias("room"), "model", "test_examples", "accuracy", "f1"
-    )
+    ), conf)
