@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwatch.operators.ranking import last_known
+
 
 def match_lines_to_stored(lines: DataFrame, stored: DataFrame, seconds_per_bucket: int = 3600) -> DataFrame:
     """Each delivered line with the stored reading of its file that was current at its time.
@@ -16,25 +18,17 @@ def match_lines_to_stored(lines: DataFrame, stored: DataFrame, seconds_per_bucke
     stored_activity, null without such a reading.  Stored times that are missing
     or NaN match nothing.
 
-    Both sides are put in one order per file, cut into buckets of time.  A
-    bucket's last stored reading is carried to the buckets after it, so no task
-    holds a whole long file.
+    Both sides are put in one order per file, cut into buckets of time, so no
+    task holds a whole long file.
     """
     files = lines.select("file_name").distinct()
-    bucket = F.floor(F.col("time_s") / seconds_per_bucket).alias("bucket")
-    reading = F.struct("time_s", "line_no", "reading_id", "activity")
     stored = stored.where("time_s is not null and not isnan(time_s)").join(files, "file_name", "left_semi")
-    stored = stored.select("file_name", bucket, "time_s", reading.alias("reading"))
-    rows = stored.unionByName(lines.select("file_name", bucket, "time_s", F.struct("line_no", "activity").alias("line")), allowMissingColumns=True)
-
-    summary = rows.groupBy("file_name", "bucket").agg(F.max("reading").alias("latest"))
-    earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select("file_name", "bucket", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
-
     # At equal times the stored readings come first, in their own order.
-    so_far = Window.partitionBy("file_name", "bucket").orderBy("time_s", F.col("line").isNotNull(), "reading").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("current", F.last("reading", ignorenulls=True).over(so_far)).where("line is not null")
-    rows = rows.join(summary, ["file_name", "bucket"]).withColumn("current", F.coalesce("current", "carried"))
+    stored = stored.select("file_name", "time_s", F.lit(0).alias("side"), F.struct("time_s", "line_no", "reading_id", "activity").alias("reading"))
+    lines = lines.select("file_name", "time_s", F.lit(1).alias("side"), F.struct("line_no", "activity").alias("line"))
+    rows = stored.unionByName(lines, allowMissingColumns=True)
+    bucket = F.floor(F.col("time_s") / seconds_per_bucket)
+    rows = last_known(rows, ["file_name"], ["time_s", "side", "reading"], bucket, "reading", "current").where("side = 1")
     return rows.select(
         "file_name", "line.line_no", "time_s", "line.activity",
         F.col("current.reading_id").alias("stored_reading_id"),

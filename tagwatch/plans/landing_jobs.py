@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.operators import asof
+from tagwatch.operators import asof, changes
 from tagwatch.plans import common
 from tagwatch.schema import INGESTED_COLUMNS, MEASUREMENT
 from tagwatch.session import new_output_dir
@@ -112,5 +112,10 @@ def match_lines_to_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.match_lines_to_stored(L.ingested_readings(_lines(spark, tables_dir)), store_rows(spark, tables_dir))
 
 
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that each redelivery of a file removed and added."""
+    return changes.delivery_changes(_lines(spark, tables_dir))
+
+
 def _snapshot_number(path: str) -> int:
     return int(path.rpartition("/snapshot=")[2].removesuffix("/_SUCCESS"))

@@ -56,6 +56,16 @@ SENSOR_READINGS_SCHEMA = T.StructType(
     ]
 )
 
+TRIALS_SCHEMA = T.StructType(
+    [
+        T.StructField("trial_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("subject_id", T.LongType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("uploaded_at", T.TimestampNTZType()),
+    ]
+)
+
 READING_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
