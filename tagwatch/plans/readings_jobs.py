@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.operators import episodes, movement, overlaps, profiles, smoothing
+from tagwatch.operators import daily_profiles, episodes, movement, movement_search, overlaps, profiles, smoothing
 from tagwatch.plans import common
 from tagwatch.session import new_output_dir
 from tagwatch.sources import files
@@ -118,3 +118,16 @@ def smooth_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overlapping_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of trials that ran at the same time with one subject or in one room."""
     return overlaps.overlapping_recordings(overlaps.recording_spans(common.readings(spark, tables_dir), common.trials(spark, tables_dir)))
+
+
+def find_movement(spark: SparkSession, tables_dir: str, movement: list[tuple[float, float, float]] | None = None, limit: float = 1.5) -> DataFrame:
+    """Every place where a wearer moved like the given example, by default sitting up."""
+    return movement_search.find_movement(common.readings(spark, tables_dir), movement, limit)
+
+
+def merge_daily_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each room's months, answered from stored profiles of its days."""
+    starts = common.trials(spark, tables_dir).select("trial_id", "started_at")
+    days = common.stored(daily_profiles.daily_profiles(common.room_readings(spark, tables_dir).join(starts, "trial_id")), "daily_profiles")
+    months = daily_profiles.merge_profiles(days, F.trunc("day", "month"))
+    return months.withColumnRenamed("period", "month")

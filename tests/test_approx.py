@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
+from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagwatch.operators import features as FT
-from tagwatch.plans import common
+from tagwatch.operators.daily_profiles import daily_profiles, merge_profiles
+from tagwatch.operators.profiles import event_time
+from tagwatch.plans import common, readings_jobs
 from tagwatch.plans.feature_jobs import QUANTILES
 from tagwatch.schema import FEATURES, MEASUREMENT
 
@@ -40,3 +45,37 @@ def test_distinct_estimate_within_five_percent(spark, odd_dir):
     for r in FT.approx_distinct_rows(ex, ["room"], MEASUREMENT).collect():
         assert abs(r["distinct_estimate"] - exact[r["room"]]) <= 0.05 * exact[r["room"]]
         assert r["distinct_estimate"] <= 1.05 * r["examples"]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_months_from_daily_profiles_are_within_their_bounds(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    starts = common.trials(spark, tables).select("trial_id", "started_at")
+    rows = common.room_readings(spark, tables).join(starts, "trial_id").where("not isnan(time_s)").select(
+        "room", event_time().cast("date").alias("day"), "acc_frontal", "acc_vertical", "acc_lateral", "rssi").collect()
+    months = {}
+    for r in rows:
+        months.setdefault((r["room"], r["day"].replace(day=1)), []).append(r)
+    found = {(r["room"], r["month"]): r for r in readings_jobs.merge_daily_profiles(spark, tables).collect()}
+    assert set(found) == set(months)
+    for key, own in months.items():
+        got = found[key]
+        distinct = len({(r["acc_frontal"], r["acc_vertical"], r["acc_lateral"]) for r in own})
+        assert got["days"] == len({r["day"] for r in own}) and got["readings"] == len(own)
+        assert abs(got["measurements"] - distinct) <= 0.05 * distinct
+        rssi = sorted(r["rssi"] for r in own if r["rssi"] is not None and r["rssi"] == r["rssi"])
+        for name, q in (("rssi_median", 0.5), ("rssi_p95", 0.95)):
+            if rssi:
+                low, high = bisect_left(rssi, got[name]) + 1, bisect_right(rssi, got[name])
+                assert low <= high and low - 0.02 * len(rssi) - 1 <= q * len(rssi) <= high + 0.02 * len(rssi) + 1
+            else:
+                assert got[name] is None
+
+
+def test_profiles_without_signal_strength(spark):
+    schema = "room int, started_at timestamp_ntz, time_s double, acc_frontal double, acc_vertical double, acc_lateral double, rssi double"
+    start = dt.datetime(2026, 1, 31, 23, 59)
+    df = spark.createDataFrame([(1, start, t, 0.5, t, None, rssi) for t, rssi in ((0.0, None), (30.0, float("nan")), (90.0, -50.0), (float("nan"), -1.0))], schema)
+    found = merge_profiles(daily_profiles(df), F.trunc("day", "month")).orderBy("period").collect()
+    assert [tuple(r)[2:] for r in found] == [(1, 2, 2, None, None), (1, 1, 1, -50.0, -50.0)]
+    assert merge_profiles(daily_profiles(df.limit(0)), F.trunc("day", "month")).count() == 0
