@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.operators import daily_profiles, episodes, movement, movement_search, overlaps, profiles, smoothing
+from tagwatch.operators import daily_profiles, episodes, movement, movement_search, overlaps, profiles, segments, smoothing
 from tagwatch.plans import common
 from tagwatch.session import new_output_dir
 from tagwatch.sources import files
@@ -131,3 +131,8 @@ def merge_daily_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = common.stored(daily_profiles.daily_profiles(common.room_readings(spark, tables_dir).join(starts, "trial_id")), "daily_profiles")
     months = daily_profiles.merge_profiles(days, F.trunc("day", "month"))
     return months.withColumnRenamed("period", "month")
+
+
+def acceleration_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trial cut where posture or movement changes, whatever its labels say."""
+    return segments.acceleration_segments(common.readings(spark, tables_dir))
