@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.operators import asof, changes
+from tagwatch.operators import asof, changes, drift
 from tagwatch.plans import common
-from tagwatch.schema import INGESTED_COLUMNS, MEASUREMENT
+from tagwatch.schema import INGESTED_COLUMNS, MEASUREMENT, ROOMS
 from tagwatch.session import new_output_dir
 from tagwatch.sources import landing as L
 from tagwatch.sources.storage import matching
@@ -117,5 +117,11 @@ def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.delivery_changes(_lines(spark, tables_dir))
 
 
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each delivered trial file's sensor values are from its room's stored examples."""
+    delivered = L.ingested_readings(_lines(spark, tables_dir)).where(F.col("room").isin(*ROOMS))
+    return drift.delivery_drift(delivered, common.examples(spark, tables_dir))
+
+
 def _snapshot_number(path: str) -> int:
     return int(path.rpartition("/snapshot=")[2].removesuffix("/_SUCCESS"))
