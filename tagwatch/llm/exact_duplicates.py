@@ -88,7 +88,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     left = by_key(docs, key, found.where("not kept").select(F.struct("doc_id", "digest")), keep=False)
     if found.where("kept and rows > 1").isEmpty():
         return left
-    return left.dropDuplicates(["doc_id", "text"])
+    return left.withColumn("same_text", text_digest()).dropDuplicates(["doc_id", "same_text"]).select(*docs.columns)
 
 
 def _groups(rows: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ document, so a rerun gives the same mixture.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwatch.llm.storage import sized, stored
+from tagwatch.llm.storage import stored
 
-#: Up to so many sources' rates are sent to every executor; more are joined by a shuffle.
-BROADCAST_RATES = 20_000
+#: Up to so many 8-byte steps of all sources are sent to every executor; more are joined by a shuffle.
+BROADCAST_STEPS = 1_000_000
 
 
 def uniform(seed: int, *keys: str | Column) -> Column:
@@ -41,16 +43,23 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
     return sources.crossJoin(F.broadcast(total)).select("source", "chars", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative probabilities of 0, 1, 2, ... under a Poisson distribution, until they reach 1."""
-    counts = F.sequence(F.lit(1), (rate + 12 * F.sqrt(rate) + 20).cast("int"))
-    first = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("steps"))
-
-    def add(so_far: Column, k: Column) -> Column:
-        log_p = so_far["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        return F.struct(log_p.alias("log_p"), F.concat(so_far["steps"], F.array(F.element_at(so_far["steps"], -1) + F.exp(log_p))).alias("steps"))
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """Each source's Poisson distribution: source, least and steps, for rates above 0.
 
-    return F.when(rate > 0, F.aggregate(counts, first, add, lambda end: end["steps"]))
+    ``steps`` are the cumulative probabilities of least, least + 1, ...  They cover
+    12 standard deviations around the rate, so their number grows with its root.
+    """
+    rate, k = F.col("rate"), F.col("k")
+    reach = 12 * F.sqrt(rate) + 20
+    counts = F.sequence(F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach))
+    rows = rates.where(rate > 0).select("source", "rate", F.explode(counts).alias("k"))
+    # Stirling's series; its error is below 1e-12 from 21 on.
+    series = k * F.log(k) - k + F.log(2 * math.pi * k) / 2 + 1 / (12 * k) - 1 / (360 * F.pow(k, F.lit(3))) + 1 / (1260 * F.pow(k, F.lit(5)))
+    log_factorial = F.when(k <= 20, F.log(F.factorial(F.least(k, F.lit(20)).cast("int")))).otherwise(series)
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    step = F.sum(F.exp(k * F.log(rate) - rate - log_factorial)).over(so_far)
+    steps = rows.select("source", "k", step.alias("step")).groupBy("source")
+    return steps.agg(F.min("k").alias("least"), F.array_sort(F.collect_list("step")).alias("steps"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, power: float = 0.5, volume: float = 1.0, seed: int = 1) -> DataFrame:
@@ -62,13 +71,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     a doc_id have the same draw.  The order within and across partitions is a
     hash order of the copies.
     """
-    rates = repetition_rates(docs, weights, power, volume)
-    rates = sized(rates.select("source", poisson_steps(F.col("rate")).alias("steps")), "repetition-rates", BROADCAST_RATES)
+    rates = stored(poisson_steps(repetition_rates(docs, weights, power, volume)), "repetition-steps")
+    if (rates.agg(F.sum(F.size("steps"))).first()[0] or 0) <= BROADCAST_STEPS:
+        rates = F.broadcast(rates)
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     drawn = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
     # The steps ascend, so the draw's number is how many of them it has passed.
     draw = uniform(seed, "doc.doc_id")
-    passed = F.size(F.filter("steps", lambda step: step <= draw))
-    copies = drawn.where("steps is not null").select("doc", F.explode(F.when(passed > 0, F.sequence(F.lit(1), passed))).alias("copy"))
+    passed = F.col("least") + F.size(F.filter("steps", lambda step: step <= draw))
+    copies = drawn.select("doc", F.explode(F.when(passed > 0, F.sequence(F.lit(1), passed))).alias("copy"))
     placed = copies.select("doc", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy").alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("doc.*")

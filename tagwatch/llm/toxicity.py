@@ -5,8 +5,9 @@ sentence with a cue gets a probability; a document is toxic unless all of these
 are clean (noisy-or).  Training on document labels alone teaches the sentence
 scores, which then say where a document offends.
 
-Length alone is no evidence: a sentence without a cue adds nothing, and
-sentences with the same cues count once.  Toxic labels that no cue explains are
+Length alone is no evidence: a sentence without a cue adds nothing, sentences
+with the same cues count once, and those more likely clean than toxic do not add
+up, so that clean texts joined together stay clean.  Toxic labels that no cue explains are
 put down to a chance per document, which only training knows.
 """
 
@@ -128,9 +129,8 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """Score every whole text: doc_id, score, predicted, offending.
 
     ``score`` is the probability that some sentence is toxic and ``predicted``
-    is 1 from 0.5 on.  ``offending`` lists the sentences of a toxic document
-    that are themselves toxic, or else its worst one: start and length in
-    characters, and score.  An empty or null text, like
+    is 1 from 0.5 on.  ``offending`` lists the toxic sentences of a toxic
+    document: start and length in characters, and score.  An empty or null text, like
     any other without cues, scores 0.  Repeated rows are
     scored alike; other columns are ignored.
     """
@@ -181,8 +181,12 @@ def _sentence_odds(model: SentenceModel):
 
 
 def _noisy_or(odds: list[float]) -> float:
-    """The probability that some sentence is toxic; equal log-odds, as of equal cues, count once."""
-    return -math.expm1(-float(np.logaddexp(0, sorted(set(odds))).sum())) if odds else 0.0
+    """The probability that some sentence is toxic, from those that are likelier toxic than clean, or else the worst.
+
+    Equal log-odds, as of equal cues, count once.
+    """
+    odds = sorted(o for o in set(odds) if o >= 0) or [max(odds, default=-math.inf)]
+    return -math.expm1(-float(np.logaddexp(0, odds).sum()))
 
 
 def _score(model: SentenceModel):
@@ -206,6 +210,5 @@ def _score(model: SentenceModel):
 
 
 def _offending(text: str, odds: list[float]) -> list[dict]:
-    least = min(0.0, max(odds))
     found = zip(SENTENCE.finditer(text), odds)
-    return [{"start": m.start(), "length": m.end() - m.start(), "score": 1 / (1 + math.exp(-o))} for m, o in found if o >= least]
+    return [{"start": m.start(), "length": m.end() - m.start(), "score": 1 / (1 + math.exp(-o))} for m, o in found if o >= 0]

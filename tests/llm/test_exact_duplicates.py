@@ -44,3 +44,9 @@ def test_hash_is_minimal_and_perfect():
     assert sorted(numbers.tolist()) == list(range(4000))
     assert np.array_equal(exact_duplicates.apply_hash(digests[:4000], levels), numbers)
     assert exact_duplicates.apply_hash(digests[4000:], levels).max() < 4000
+
+
+def test_missing_and_empty_text_of_one_document_are_repeats(spark):
+    docs = documents(spark, [(1, None), (1, ""), (1, ""), (2, "kept")])
+    found = exact_duplicates.without_repeats(docs)
+    assert found.schema == docs.schema and sorted((r.doc_id, r.text or "") for r in found.collect()) == [(1, ""), (2, "kept")]

@@ -52,3 +52,10 @@ def test_length_alone_is_not_toxic(spark):
     docs = documents(spark, [(1, long_text), (2, f"{long_text}. you are a {BAD[0]}")])
     assert {r.doc_id: r.predicted for r in toxicity.score(docs, model).collect()} == {1: 0, 2: 1}
     assert [r.doc_id for r in toxicity.drop_toxic(docs, model).collect()] == [1]
+
+
+def test_joined_clean_texts_with_weak_cues_stay_clean(spark):
+    weak = toxicity.SentenceModel(-3.0, {"zurk": 6.0, **{f"maybe{i}": 1.0 + i / 1000 for i in range(500)}})
+    sentences = [f"{prose(i, 6)} maybe{i}" for i in range(500)]
+    docs = documents(spark, [(i, s) for i, s in enumerate(sentences)] + [(1000, ". ".join(sentences)), (1001, ". ".join([*sentences, "zurk"]))])
+    assert [r.doc_id for r in toxicity.score(docs, weak).where("predicted = 1").collect()] == [1001]
