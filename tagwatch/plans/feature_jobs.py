@@ -51,7 +51,9 @@ def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale each room's examples by the ranges of its holdout training rows."""
     ex = with_holdout(common.examples(spark, tables_dir), ["reading_id"])
-    rng = FT.ranges(ex.where(F.col("split") == "train"), ["room"])
+    # Filtering by split before the ranges would deduplicate the readings log once more.
+    training = [F.when(F.col("split") == "train", F.col(f)).alias(f) for f in FEATURES]
+    rng = FT.ranges(ex.select("room", *training), ["room"]).where(f"min_{FEATURES[0]} is not null")
     scaled = FT.apply_ranges(ex.select("reading_id", "room", "split", *FEATURES, "activity"), rng, ["room"],
                              require=True)
     return scaled.select("reading_id", "room", "split", FT.scaled_array(), "activity")
