@@ -170,32 +170,49 @@ def _fill_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Group:
-    """The members of one group with an index from shingle to members."""
+    """The members of one group with an index from shingle to members.
+
+    Near copies share most of their shingles.  For a shingle that more than half
+    of the members have, the index lists those without it, so that comparing
+    copies costs about as much as they differ.
+    """
 
     def __init__(self) -> None:
         self.ids: list[bytes] = []
         self.copies: list[int] = []
         self.tokens: list[np.ndarray] = []
-        self.union: np.ndarray | None = None
 
     def close(self) -> None:
         sizes = np.array([len(t) for t in self.tokens])
         tokens = np.concatenate(self.tokens)
         order = np.argsort(tokens, kind="stable")
-        self.union, self.first = np.unique(tokens[order], return_index=True)
-        self.first = np.append(self.first, len(tokens))
+        self.union, held = np.unique(tokens[order], return_counts=True)
         self.owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.owners_from = np.concatenate([[0], np.cumsum(held)])
+        self.frequent = held > len(sizes) / 2
+        self.row = np.cumsum(self.frequent) - 1
+        of_frequent = np.repeat(self.frequent, held)
+        without = np.ones((np.count_nonzero(self.frequent), len(sizes)), bool)
+        without[np.repeat(self.row, held)[of_frequent], self.owners[of_frequent]] = False
+        self.lacking = np.nonzero(without)[1]
+        self.lacking_from = np.concatenate([[0], np.cumsum(np.count_nonzero(without, axis=1))])
         self.sizes, self.weights = sizes, np.array(self.copies)
 
+    def _listed(self, members: np.ndarray, start: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How many of the lists ``at`` name each member."""
+        begin, count = start[at], start[at + 1] - start[at]
+        places = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(members[places], minlength=len(self.sizes))
+
     def similar(self, tokens: np.ndarray, min_percent: int) -> np.ndarray:
         """Members whose similarity with the set reaches the threshold."""
         at = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
         at = at[self.union[at] == tokens]
         if 100 * len(at) < min_percent * len(tokens):
             return np.zeros(0, np.int64)
-        begin, count = self.first[at], self.first[at + 1] - self.first[at]
-        places = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-        common = np.bincount(self.owners[places], minlength=len(self.sizes))
+        frequent = self.row[at[self.frequent[at]]]
+        common = self._listed(self.owners, self.owners_from, at[~self.frequent[at]])
+        common += len(frequent) - self._listed(self.lacking, self.lacking_from, frequent)
         return np.flatnonzero(100 * common >= min_percent * (self.sizes + len(tokens) - common))
 
 
@@ -211,8 +228,8 @@ def _compare(min_percent: int):
             root = np.arange(len(group.ids))
             for i, tokens in enumerate(group.tokens):
                 near = group.similar(tokens, min_percent)
-                tops = np.unique(root[near])
-                root[np.isin(root, tops)] = tops[0]
+                joined = np.bincount(root[near], minlength=len(root)) > 0
+                root[joined[root]] = np.argmax(joined)
                 found.append((group.ids[i], group.ids[i], int(group.weights[near].sum() - group.weights[i])))
             found.extend((group.ids[i], group.ids[r], 0) for i, r in enumerate(root.tolist()) if i != r)
             return root
@@ -233,7 +250,7 @@ def _compare(min_percent: int):
                 if root is None:
                     root = close()
                 near = group.similar(tokens, min_percent)
-                for j, top in enumerate(np.unique(root[near]).tolist()):
+                for j, top in enumerate(np.flatnonzero(np.bincount(root[near])).tolist()):
                     found.append((set_id, group.ids[top], int(group.weights[near].sum()) if j == 0 else 0))
             if found:
                 yield _links(found)
