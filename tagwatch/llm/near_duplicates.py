@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.llm.components import connected_components
 from tagwatch.llm.storage import by_key, stored
-from tagwatch.llm.text_hashing import shingle_sets, small_batches
+from tagwatch.llm.text_hashing import release_memory, shingle_sets, small_batches
 
 #: A group is full at so many sets or shingles: what one task can hold and index.
 GROUP_SETS = 4096
@@ -167,6 +167,7 @@ def _fill_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = level + np.cumsum(np.maximum(1 / GROUP_SETS, batch["size"].to_numpy() / GROUP_TOKENS))
         level = levels[-1] if len(levels) else level
         yield pa.RecordBatch.from_arrays([pa.array([part] * len(batch), pa.int32()), pa.array(levels), *batch.columns], ["part", "level", *batch.schema.names])
+    release_memory()
 
 
 class _Group:
@@ -183,19 +184,20 @@ class _Group:
         self.tokens: list[np.ndarray] = []
 
     def close(self) -> None:
+        # Sorting in place and small numbers keep few copies of a full group's shingles in memory.
         sizes = np.array([len(t) for t in self.tokens])
         tokens = np.concatenate(self.tokens)
-        order = np.argsort(tokens, kind="stable")
-        self.union, held = np.unique(tokens[order], return_counts=True)
-        self.owners = np.repeat(np.arange(len(sizes)), sizes)[order]
-        self.owners_from = np.concatenate([[0], np.cumsum(held)])
+        self.owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[np.argsort(tokens)]
+        tokens.sort()
+        first = np.append(True, tokens[1:] != tokens[:-1])
+        self.union, self.owners_from = tokens[first], np.append(np.flatnonzero(first), len(tokens))
+        held = np.diff(self.owners_from)
         self.frequent = held > len(sizes) / 2
-        self.row = np.cumsum(self.frequent) - 1
-        of_frequent = np.repeat(self.frequent, held)
+        self.row = np.cumsum(self.frequent, dtype=np.int32) - 1
         without = np.ones((np.count_nonzero(self.frequent), len(sizes)), bool)
-        without[np.repeat(self.row, held)[of_frequent], self.owners[of_frequent]] = False
-        self.lacking = np.nonzero(without)[1]
-        self.lacking_from = np.concatenate([[0], np.cumsum(np.count_nonzero(without, axis=1))])
+        without[np.repeat(self.row[self.frequent], held[self.frequent]), self.owners[np.repeat(self.frequent, held)]] = False
+        self.lacking = np.nonzero(without)[1].astype(np.int32)
+        self.lacking_from = np.append(0, np.cumsum(np.count_nonzero(without, axis=1)))
         self.sizes, self.weights = sizes, np.array(self.copies)
 
     def _listed(self, members: np.ndarray, start: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -259,6 +261,7 @@ def _compare(min_percent: int):
             close()
         if found:
             yield _links(found)
+        release_memory()
 
     return run
 
