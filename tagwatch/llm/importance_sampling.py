@@ -9,6 +9,7 @@ sample without replacement, with probabilities in proportion to importance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,9 @@ from tagwatch.llm.source_mixing import uniform
 from tagwatch.llm.storage import by_key, stored
 from tagwatch.llm.text_hashing import release_memory, run_hashes, word_hashes
 
-#: The models have at least so many buckets, and more as the target grows: one for so many bytes of its text.
-LEAST_BUCKETS = 1 << 14
-BUCKET_BYTES = 256
+LEAST_BUCKETS = 1 << 13
 #: Every task holds the ratios of at most so many buckets; texts are joined with the ratios of the others.
-HELD_BUCKETS = 1 << 20
+HELD_BUCKETS = 1 << 23
 #: A task counts so many runs at a time before it hands their counts on.
 COUNTED_RUNS = 1 << 21
 
@@ -63,6 +62,14 @@ def select_largest(scored: DataFrame, wanted: int) -> DataFrame:
     return scored.withColumn("selected", order >= F.struct(*(F.lit(x).alias(n) for n, x in last.asDict().items())))
 
 
+def bucket_count(target_bytes: int) -> int:
+    """Buckets of the models: a power of two above the square root of the target's size.
+
+    So a larger target tells more runs apart and still sees each bucket more often.
+    """
+    return max(LEAST_BUCKETS, 1 << isqrt(target_bytes).bit_length())
+
+
 def fit_ratios(docs: DataFrame, target: DataFrame, held_buckets: int = HELD_BUCKETS) -> tuple[DataFrame, int, int]:
     """How much likelier the target model makes each bucket of runs: (table of bucket, n, ratio; buckets; frequent).
 
@@ -71,7 +78,7 @@ def fit_ratios(docs: DataFrame, target: DataFrame, held_buckets: int = HELD_BUCK
     occur ``frequent`` times or more.
     """
     size = target.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(LEAST_BUCKETS, 1 << (size // BUCKET_BYTES).bit_length())
+    buckets = bucket_count(size)
     wanted = count_runs(target, buckets).withColumnRenamed("n", "wanted")
     counts = stored(count_runs(docs, buckets).join(wanted, "bucket", "left").fillna(0, ["wanted"]), "run-counts")
     every, found = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("wanted"), F.lit(0))).first()

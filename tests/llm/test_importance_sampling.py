@@ -40,10 +40,9 @@ def test_importance_is_the_ratio_of_plain_counts(spark, held):
     assert {r.doc_id: r.log_importance for r in found} == pytest.approx({i: sum(map(ratio, runs[i])) for i in texts}, abs=1e-9)
 
 
-def test_models_grow_with_the_target(spark):
-    docs = documents(spark, [(i, prose(i, 4000)) for i in range(300)])
-    _, buckets, _ = importance_sampling.fit_ratios(docs, docs)
-    assert buckets == 2 * importance_sampling.LEAST_BUCKETS
+def test_models_grow_with_the_target():
+    found = [importance_sampling.bucket_count(size) for size in (0, 10**6, 10**9, 10**12)]
+    assert found == [2**13, 2**13, 2**15, 2**20]
 
 
 def test_largest_keys_are_selected_whatever_the_ties(spark):
