@@ -23,7 +23,7 @@ from tagwatch.llm.text_hashing import release_memory, run_hashes, word_hashes
 LEAST_BUCKETS = 1 << 13
 #: Every task holds the ratios of at most so many buckets; texts are joined with the ratios of the others.
 HELD_BUCKETS = 1 << 23
-#: A task counts so many runs at a time before it hands their counts on.
+#: A task adds so many runs at a time to its counts.
 COUNTED_RUNS = 1 << 21
 
 
@@ -63,11 +63,11 @@ def select_largest(scored: DataFrame, wanted: int) -> DataFrame:
 
 
 def bucket_count(target_bytes: int) -> int:
-    """Buckets of the models: a power of two above the square root of the target's size.
+    """Buckets of the models: the square root of the target's size, or ``LEAST_BUCKETS`` for a small one.
 
     So a larger target tells more runs apart and still sees each bucket more often.
     """
-    return max(LEAST_BUCKETS, 1 << isqrt(target_bytes).bit_length())
+    return max(LEAST_BUCKETS, isqrt(target_bytes))
 
 
 def fit_ratios(docs: DataFrame, target: DataFrame, held_buckets: int = HELD_BUCKETS) -> tuple[DataFrame, int, int]:
@@ -119,21 +119,19 @@ def _buckets(texts: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray, n
 
 
 def _count(buckets: int):
-    def counted(blocks: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(blocks), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["bucket", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, size = [], 0
+        counts, blocks, size = np.zeros(buckets, np.int64), [], 0
         for batch in batches:
             for _, found, _ in _buckets(batch["text"], buckets):
                 blocks.append(found)
                 size += len(found)
                 if size >= COUNTED_RUNS:
-                    yield counted(blocks)
+                    counts += np.bincount(np.concatenate(blocks), minlength=buckets)
                     blocks, size = [], 0
-        if size:
-            yield counted(blocks)
+        if blocks:
+            counts += np.bincount(np.concatenate(blocks), minlength=buckets)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
         release_memory()
 
     return run

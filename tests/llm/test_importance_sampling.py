@@ -42,7 +42,7 @@ def test_importance_is_the_ratio_of_plain_counts(spark, held):
 
 def test_models_grow_with_the_target():
     found = [importance_sampling.bucket_count(size) for size in (0, 10**6, 10**9, 10**12)]
-    assert found == [2**13, 2**13, 2**15, 2**20]
+    assert found == [2**13, 2**13, 31_622, 10**6]
 
 
 def test_largest_keys_are_selected_whatever_the_ties(spark):
