@@ -71,3 +71,34 @@ def test_models_are_fitted_on_the_same_rows_whichever_plan_made_them(spark, smal
     finally:
         for df in (direct, base, via_base):
             df.unpersist()
+
+
+def _made_up_run(spark, rows: int, **columns):
+    """A run over rows made up for the test, a fifth of them in part 1."""
+    data = spark.range(rows).select(
+        F.col("id").alias("reading_id"), *[(F.col("id") % (i + 3)).cast("double").alias(f) for i, f in enumerate(FEATURES)],
+        (F.col("id") % 4 + 1).cast("int").alias("activity"), (F.col("id") % 5 == 0).cast("int").alias("_part"))
+    return E.Run("run", data.withColumns(columns), E.holdout_rounds())
+
+
+def test_all_models_of_a_round_share_one_pass_over_its_test_rows(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        reads.add(1)
+        return x
+
+    run = _made_up_run(spark, 400, acc_frontal=counted("acc_frontal"))
+    E.score_runs(spark, [run], {str(depth): models.decision_tree(depth) for depth in range(1, 6)})
+    assert reads.value <= 3 * 400
+
+
+@pytest.mark.parametrize("same_key", [False, True])
+def test_few_candidates_give_the_same_fit_sample(spark, same_key):
+    run = _made_up_run(spark, 5000, **({"reading_id": F.col("reading_id") * 0 + 1} if same_key else {}))
+    run.stats = E.part_statistics(run.data)
+    candidates = E._fit_candidates(run, 100)
+    sample = [E.fit_sample(rows.where("_part = 0"), 100).select("reading_id").collect() for rows in (run.data, candidates)]
+    assert sample[0] == sample[1] and len(sample[1]) == 100
+    assert same_key or candidates.count() < 500
