@@ -2,12 +2,14 @@
 
 A sequence pays for every reading whose recorded activity it changes and for
 every change between neighbours; the cheapest sequence is found by dynamic
-programming.  A long trial is cut into buckets of lines:
-
-1. each bucket is summed up in 16 numbers, its least cost for every pair of
-   first and last activity;
-2. from these follows, trial by trial from its last bucket back, what every
-   activity at a bucket's end costs the rest of the trial;
+programming.  From any reading on, an activity costs at most one change more
+than the cheapest one, so what the readings after a place ask of those before
+it is one of a few *demands*.  Tables say how a reading turns one demand into the
+next and which activity it then takes.  A long trial is cut into buckets of lines:
+
+1. each bucket is summed up as the demand it makes, for every one made on its end;
+2. from these follows, trial by trial from its last bucket back, the demand on
+   every bucket's end;
 3. each bucket then knows with which activity it ends, given the one before it,
    so that one pass forward over each trial's buckets fixes their beginnings;
 4. every bucket smooths its own readings.
@@ -15,7 +17,7 @@ programming.  A long trial is cut into buckets of lines:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,37 @@ from tagwatch.schema import ACTIVITIES
 from tagwatch.sources.tables import stored
 
 RELABEL, CHANGE = 1, 2
-_NEVER = 1 << 40
+
+#: What each activity costs beyond the cheapest, from some reading on.  The first demands nothing: a trial's end.
+DEMANDS = list(product(range(CHANGE + 1), repeat=len(ACTIVITIES)))
+#: No activity, or an unknown one, and the known ones.
+RECORDED = (0, *ACTIVITIES)
+
+
+def _costs(recorded: int, demand: tuple[int, ...]) -> list[int]:
+    """What each activity of a reading costs from there on."""
+    return [cost + RELABEL * (recorded not in (0, a)) for a, cost in zip(ACTIVITIES, demand)]
+
+
+def _made(costs: list[int]) -> int:
+    """The demand that a reading with these costs makes on the one before."""
+    return DEMANDS.index(tuple(min(cost - min(costs), CHANGE) for cost in costs))
+
+
+def _taken(costs: list[int], before: int) -> int:
+    """The cheapest activity of a reading after ``before`` (0: none), of equally cheap ones the smallest."""
+    return min(zip(ACTIVITIES, costs), key=lambda c: (c[1] + CHANGE * (before not in (0, c[0])), c[0]))[0]
+
+
+def _table(values) -> bytes:
+    """Small numbers by position, in the form that ``bytes.translate`` takes."""
+    return bytes(values).ljust(256, b"\0")
+
+
+#: By recorded activity, then demand: the demand made on the reading before.
+MADE = [_table(_made(_costs(r, d)) for d in DEMANDS) for r in RECORDED]
+#: By recorded activity, demand and activity before: the activity taken.
+TAKEN = [[_table(_taken(_costs(r, d), before) for before in RECORDED) for d in DEMANDS] for r in RECORDED]
 
 
 def smooth_activities(readings: DataFrame, lines_per_bucket: int = 4096) -> DataFrame:
@@ -40,91 +72,95 @@ def smooth_activities(readings: DataFrame, lines_per_bucket: int = 4096) -> Data
     activity has smoothed null.  The size of the buckets changes no result.
     """
     bucket = F.floor(F.col("line_no") / F.lit(lines_per_bucket)).alias("bucket")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "reading_id", "activity"))).alias("readings")
-    buckets = stored(readings.groupBy("trial_id", bucket).agg(in_order), "activity_buckets")
-
-    recorded = F.transform("readings", lambda r: F.when(r["activity"].isin(ACTIVITIES), r["activity"]).otherwise(0))
-    costs = buckets.select("trial_id", "bucket", _bucket_costs(recorded).alias("costs"), F.exists(recorded, lambda a: a > 0).alias("known"))
-    ends = costs.groupBy("trial_id").applyInPandas(_costs_after, "trial_id long, bucket long, after array<long>, known boolean")
-    ends = stored(ends, "bucket_ends")
-    buckets = buckets.join(ends, ["trial_id", "bucket"])
-
-    lasts = buckets.select("trial_id", "bucket", _last_activities(recorded, "after").alias("lasts"))
-    begins = lasts.groupBy("trial_id").applyInPandas(_activities_before, "trial_id long, bucket long, before int")
+    recorded = F.when(F.col("activity").isin(ACTIVITIES), F.col("activity")).otherwise(0).alias("recorded")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "reading_id", "activity", recorded))).alias("readings")
+    known = F.max(recorded > 0).alias("known")
+    buckets = stored(readings.groupBy("trial_id", bucket).agg(in_order, known), "activity_buckets")
+    recorded = F.col("readings.recorded")
+
+    made = buckets.select("trial_id", "bucket", "known", _demands_made(recorded).alias("passed"))
+    ends = stored(_along_trials(made, _demands_after, "after"), "bucket_ends")
+    buckets = buckets.drop("known").join(ends, ["trial_id", "bucket"])
+
+    lasts = buckets.select("trial_id", "bucket", "known", _last_activities(recorded, "after").alias("passed"))
+    begins = _along_trials(lasts, _activities_before, "before").drop("known")
     smoothed = buckets.join(begins, ["trial_id", "bucket"]).withColumn("smoothed", _smooth(recorded, "after", "before"))
     rows = smoothed.select("trial_id", "known", F.explode(F.arrays_zip("readings", "smoothed")).alias("r"))
     return rows.select("r.readings.reading_id", "trial_id", "r.readings.activity", F.when(F.col("known"), F.col("r.smoothed")).alias("smoothed"))
 
 
-def _runs(recorded: np.ndarray) -> tuple[list[int], list[int]]:
-    """Activity and length of each run of equal ones.  A cheapest sequence only changes between runs."""
-    starts = np.flatnonzero(np.diff(recorded, prepend=-1))
-    return recorded[starts].tolist(), np.diff(starts, append=len(recorded)).tolist()
-
+def _along_trials(buckets: DataFrame, follow, name: str) -> DataFrame:
+    """trial_id, bucket, what ``follow`` finds for it from the trial's ``passed`` in order, and if the trial has a known activity."""
+    in_order = F.array_sort(F.collect_list(F.struct("bucket", "passed"))).alias("buckets")
+    trials = buckets.groupBy("trial_id").agg(in_order, F.max("known").alias("known")).withColumn("found", follow("buckets.passed"))
+    rows = trials.select("trial_id", "known", F.explode(F.arrays_zip("buckets", "found")).alias("b"))
+    return rows.select("trial_id", "b.buckets.bucket", F.col("b.found").alias(name), "known")
 
-def _costs_from(recorded: np.ndarray, after: list[int]) -> list[list[int]]:
-    """Per run and activity: the least cost from there on, if the run has that activity.
 
-    ``after`` is what each last activity costs the readings that follow.
-    """
+@F.pandas_udf(T.BinaryType())
+def _demands_made(recorded: pd.Series) -> pd.Series:
+    """The demand a bucket makes on the one before, for every demand on its end."""
     out = []
-    for activity, length in zip(*(reversed(x) for x in _runs(recorded))):
-        after = [cost + RELABEL * length * (activity not in (0, a)) for a, cost in zip(ACTIVITIES, after)]
-        out.append(after)
-        after = _or_change(after)
-    return out[::-1]
-
-
-def _or_change(costs: list[int]) -> list[int]:
-    change = min(costs) + CHANGE
-    return [min(cost, change) for cost in costs]
+    for activities in recorded:
+        made = bytes(range(len(DEMANDS)))
+        for activity in reversed(activities.tolist()):
+            made = made.translate(MADE[activity])
+        out.append(made)
+    return pd.Series(out, dtype=object)
 
 
-def _choices(costs: list[list[int]], before: int) -> list[int]:
-    """The cheapest activity of each run, given the one before the first (0: none)."""
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _demands_after(made: pd.Series) -> pd.Series:
+    """The demand on the end of each of a trial's buckets."""
     out = []
-    for run in costs:
-        before = min(zip(ACTIVITIES, run), key=lambda c: (c[1] + CHANGE * (before not in (0, c[0])), c[0]))[0]
-        out.append(before)
-    return out
-
-
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _bucket_costs(recorded: pd.Series) -> pd.Series:
-    """Least cost of a bucket for every pair of last and first activity."""
-    only = [[0 if a == last else _NEVER for a in ACTIVITIES] for last in ACTIVITIES]
-    return pd.Series([[cost for after in only for cost in _costs_from(r, after)[0]] for r in recorded])
+    for buckets in made:
+        demands = [0]
+        for bucket in reversed(buckets[1:]):
+            demands.append(bucket[demands[-1]])
+        out.append(demands[::-1])
+    return pd.Series(out, dtype=object)
 
 
-def _costs_after(buckets: pd.DataFrame) -> pd.DataFrame:
-    """What each activity at the end of a trial's buckets costs the rest of the trial."""
-    buckets = buckets.sort_values("bucket", ascending=False)
-    after, out = [0] * len(ACTIVITIES), []
-    for costs in buckets["costs"]:
-        out.append(after)
-        by_last = np.reshape(costs, (len(ACTIVITIES), -1)) + np.array(after)[:, None]
-        after = _or_change(by_last.min(axis=0).tolist())
-    return pd.DataFrame({"trial_id": buckets["trial_id"], "bucket": buckets["bucket"], "after": out, "known": buckets["known"].any()})
+def _with_demands(activities: np.ndarray, after: int) -> list[bytes]:
+    """Per reading: the activity it takes, by the one before."""
+    out = []
+    for activity in reversed(activities.tolist()):
+        out.append(TAKEN[activity][after])
+        after = MADE[activity][after]
+    return out[::-1]
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
+@F.pandas_udf(T.BinaryType())
 def _last_activities(recorded: pd.Series, after: pd.Series) -> pd.Series:
     """The activity at a bucket's end, for each one before it: none, then 1 to 4."""
-    costs = (_costs_from(r, list(a)) for r, a in zip(recorded, after))
-    return pd.Series([[_choices(c, before)[-1] for before in (0, *ACTIVITIES)] for c in costs])
+    out = []
+    for activities, demand in zip(recorded, after):
+        last = bytes(RECORDED)
+        for taken in _with_demands(activities, demand):
+            last = last.translate(taken)
+        out.append(last)
+    return pd.Series(out, dtype=object)
 
 
-def _activities_before(buckets: pd.DataFrame) -> pd.DataFrame:
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _activities_before(lasts: pd.Series) -> pd.Series:
     """The activity before each of a trial's buckets."""
-    buckets = buckets.sort_values("bucket")
-    before, out = 0, []
-    for lasts in buckets["lasts"]:
+    out = []
+    for buckets in lasts:
+        before = [0]
+        for bucket in buckets[:-1]:
+            before.append(bucket[before[-1]])
         out.append(before)
-        before = int(lasts[before])
-    return pd.DataFrame({"trial_id": buckets["trial_id"], "bucket": buckets["bucket"], "before": out})
+    return pd.Series(out, dtype=object)
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _smooth(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for recorded, after, before in batches:
-        yield pd.Series([np.repeat(_choices(_costs_from(r, list(a)), b), _runs(r)[1]) for r, a, b in zip(recorded, after, before)])
+def _smooth(recorded: pd.Series, after: pd.Series, before: pd.Series) -> pd.Series:
+    out = []
+    for activities, demand, activity in zip(recorded, after, before):
+        smoothed = []
+        for taken in _with_demands(activities, demand):
+            activity = taken[activity]
+            smoothed.append(activity)
+        out.append(np.array(smoothed, dtype=np.int32))
+    return pd.Series(out, dtype=object)

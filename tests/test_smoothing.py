@@ -73,6 +73,12 @@ def test_a_stray_label_takes_the_activity_around_it(spark):
     assert smooth_activities(df.limit(0)).count() == 0
 
 
+def test_trials_go_through_python_in_batches(spark):
+    """A call per trial takes longer than smoothing it."""
+    df = spark.createDataFrame([(t, 1, t, 3, 7) for t in range(9)], SCHEMA)
+    assert "FlatMapGroupsInPandas" not in smooth_activities(df)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_job_returns_every_reading_once(spark, folder, request):
     tables = request.getfixturevalue(folder)
