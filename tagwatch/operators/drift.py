delivery_drift: count delivered and stored values once

Symptom: delivery_drift wrote and read several times more shuffle data than it reads from its tables.
Evidence: Each running total and each group's total repeated the steps below it: stored values were counted three times and delivered lines parsed five times. Spark shared none of it, since every use asked for other columns or other null checks.
Fix: All uses now ask for the same rows, so Spark shares their shuffles. A group's total comes from the bucket sums, shares are worked out after the join, and shuffled rows hold a feature's place instead of its name.
Effect: at 1 GB of input CPU 1880 -> 787 s, shuffle 6.06 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 9096 -> 3328 s, shuffle 37.04 -> 22.97 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1042 -> 1009 MB; with hot keys, at 1 GB of input CPU 1752 -> 593 s, shuffle 6.06 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 419 MB.

@@ -25,24 +25,32 @@ def delivery_drift(delivered: DataFrame, examples: DataFrame) -> DataFrame:
     """
     own = _value_counts(delivered, ["file_name", "room"])
     room = _value_counts(examples, ["room"])
-    wanted = own.select("room", "feature", "value", F.lit(0).cast("long").alias("n")).distinct()
+    # Every count is above 0; asking for it lets both uses of the file's counts read one shuffle.
+    wanted = own.where("n > 0").select("room", "feature", "value", F.lit(0).cast("long").alias("n"))
     at_value = room.unionByName(wanted).groupBy("room", "feature", "value").agg(F.sum("n").alias("n"))
-    own, at_value = _shares(own, ["file_name", "room", "feature"]), _shares(at_value, ["room", "feature"])
-    at_value = at_value.select("room", "feature", "value", *(F.col(c).alias(f"room_{c}") for c in ("share", "below")))
-    apart = F.greatest(F.abs(F.col("share") - F.col("room_share")), F.abs(F.col("below") - F.col("room_below")))
+    own, at_value = _so_far(own, ["file_name", "room", "feature"]), _so_far(at_value, ["room", "feature"])
+    at_value = at_value.select("room", "feature", "value", *(F.col(c).alias(f"room_{c}") for c in ("n", "so_far", "total")))
+    # Whole counts take less room in a shuffle than shares, so these come after the join.
+    share, below = (F.try_divide(c, F.col("total")) for c in (F.col("so_far"), F.col("so_far") - F.col("n")))
+    room_share, room_below = (F.try_divide(c, F.col("room_total")) for c in (F.col("room_so_far"), F.col("room_so_far") - F.col("room_n")))
+    apart = F.greatest(F.abs(share - room_share), F.abs(below - room_below))
     found = own.join(at_value, ["room", "feature", "value"]).groupBy("file_name", "room", "feature")
-    return found.agg(F.sum("n").alias("readings"), F.max(apart).alias("distance")).select("file_name", "room", "feature", "readings", "distance")
+    found = found.agg(F.sum("n").alias("readings"), F.max(apart).alias("distance"))
+    name = F.get(F.array(*map(F.lit, SENSOR_FEATURES)), F.col("feature"))
+    return found.select("file_name", "room", name.alias("feature"), "readings", "distance")
 
 
 def _value_counts(rows: DataFrame, group: list[str]) -> DataFrame:
-    """How often each value of each feature occurs in a group."""
-    values = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in SENSOR_FEATURES))
+    """How often each value of each feature occurs in a group; rows without a group are left out.
+
+    ``feature`` is its place in ``SENSOR_FEATURES``, which is shorter than its name.
+    """
+    for key in group:
+        rows = rows.where(F.col(key).isNotNull())
+    values = F.array(*(F.struct(F.lit(i).alias("feature"), F.col(f).cast("double").alias("value")) for i, f in enumerate(SENSOR_FEATURES)))
     return rows.select(*group, F.inline(values)).groupBy(*group, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _shares(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Share of a group's values up to each value, and below it; null in an empty group."""
-    counts = running_total(counts, group, "value", F.floor(F.col("value") * 16), "n", "so_far")
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
-    share, below = (F.try_divide(c, F.col("total")) for c in (F.col("so_far"), F.col("so_far") - F.col("n")))
-    return counts.join(totals, group).select(*counts.columns, share.alias("share"), below.alias("below"))
+def _so_far(counts: DataFrame, group: list[str]) -> DataFrame:
+    """How many of a group's values are up to each value, and how many there are in all."""
+    return running_total(counts, group, "value", F.floor(F.col("value") * 16), "n", "so_far", "total")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -38,6 +39,31 @@ def test_distances_equal_a_plain_comparison(spark):
     assert delivery_drift(delivered.limit(0), stored).count() == 0
 
 
+def test_each_side_is_counted_once(spark):
+    schema = "file_name string, room int, " + ", ".join(f"{f} double" for f in SENSOR_FEATURES)
+    rows = spark.createDataFrame([("a", 1, *[float(i)] * 7) for i in range(30)], schema).repartition(2)
+    found = delivery_drift(rows, rows.drop("file_name"))
+    assert all(r["distance"] == 0 for r in found.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    counted = [line for line in plan.splitlines() if " Exchange hashpartitioning(" in line and "ReusedExchange" not in line]
+    keys = [re.sub(r"#\d+L?", "", line).partition("hashpartitioning(")[2] for line in counted]
+    assert sum(k.startswith("file_name, room, feature, value") for k in keys) == 1
+    assert sum(k.startswith("file_name, room, feature, _bucket") for k in keys) == 1
+
+
+def test_missing_values_and_unnamed_files_are_left_out(spark):
+    schema = "file_name string, room int, " + ", ".join(f"{f} double" for f in SENSOR_FEATURES)
+
+    def row(name, room, value):
+        return (name, room, value, *[1.0] * 6)
+
+    stored = spark.createDataFrame([row(None, 1, v) for v in (1.0, 2.0, 3.0, 4.0)] + [row(None, None, 1.0)], schema)
+    delivered = spark.createDataFrame([row("a", 1, 1.0), row("a", 1, 1.0), row("b", 1, None), row(None, 1, 2.0), row("c", None, 2.0)], schema)
+    found = {(r["file_name"], r["feature"]): (r["readings"], r["distance"]) for r in delivery_drift(delivered, stored).collect()}
+    assert set(found) == {("a", f) for f in SENSOR_FEATURES} | {("b", f) for f in SENSOR_FEATURES[1:]}
+    assert found["a", "acc_frontal"] == (2, 0.75) and found["b", "phase"] == (1, 0.0)
+
+
 def test_job_compares_every_delivered_file(spark, small_dir):
     found = landing_jobs.delivery_drift(spark, small_dir).collect()
     files = landing_jobs.ingest_trial_files(spark, small_dir).where("room in (1, 2)").groupBy("file_name").count().collect()
